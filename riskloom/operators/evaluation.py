@@ -229,28 +229,45 @@ def poisson1_weight(key: F.Column, seed: F.Column) -> F.Column:
     return expr
 
 
+def _resample_ap(seed: int):
+    def fn(pdf):
+        import numpy as np
+        import pandas as pd
+        b = int(pdf["b"].iloc[0])
+        pdf = pdf.sort_values("s", ascending=False, kind="mergesort")
+        rng = np.random.default_rng([seed, b])
+        wp = rng.poisson(pdf["pos"].to_numpy(dtype="float64"))
+        wn = rng.poisson(pdf["neg"].to_numpy(dtype="float64"))
+        total = wp.sum()
+        if total == 0:
+            return pd.DataFrame({"b": [b], "ap": [None]})
+        cp, cn = np.cumsum(wp), np.cumsum(wn)
+        mask = wp > 0
+        ap = float(np.sum(wp[mask] / total * cp[mask] / (cp[mask] + cn[mask])))
+        return pd.DataFrame({"b": [b], "ap": [ap]})
+    return fn
+
+
 def bootstrap_average_precision(labelled: DataFrame, resamples: int = 1000, seed: int = 42) -> DataFrame:
     """Bootstrap of average precision with Poisson(1) row weights.
 
-    Rows are first collapsed to (score, label) counts. A group of c equal rows has a
-    Poisson(c) total weight in a resample, drawn here as the sum of c hash-derived
-    Poisson(1) draws for small groups and a normal approximation for groups above 64
-    rows, so the work is resamples times distinct (score, label) pairs, not times rows.
+    Rows are first collapsed to one row per distinct score. Scores without positives
+    only add to the false-positive count of lower cuts, so each run of them between two
+    positive-bearing scores is merged into one row; the Poisson weight of a merged row
+    is exactly the sum of its members' weights. Each resample then needs only
+    about two rows per distinct positive score; one pandas group per resample draws
+    the Poisson counts (seeded by resample id) and sums the curve in numpy.
     """
-    per = labelled.groupBy("risk_score", "label").agg(F.count(F.lit(1)).alias("c"))
-    b = F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b")
-    rep = per.select("risk_score", "label", "c", b)
-    key = F.concat_ws(":", F.col("risk_score").cast("string"), F.col("label").cast("string"), F.col("b").cast("string"))
-    small = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("c"), F.lit(1))), F.lit(0),
-                        lambda acc, j: acc + poisson1_weight(F.concat_ws(":", key, j.cast("string")), F.lit(seed)))
-    u1 = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(seed), key, F.lit("u1"))), 1, 8), 16, 10).cast("double")
-    u2 = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(seed), key, F.lit("u2"))), 1, 8), 16, 10).cast("double")
-    z = F.sqrt(-2.0 * F.log((u1 + 1.0) / 4294967297.0)) * F.cos(2 * math.pi * u2 / 4294967296.0)
-    large = F.greatest(F.lit(0), F.round(F.col("c") + F.sqrt(F.col("c")) * z)).cast("long")
-    weighted = rep.withColumn("w", F.when(F.col("c") <= 64, small).otherwise(large).cast("long"))
-    curve = score_curve(weighted.where(F.col("w") > 0), ["b"], weight=F.col("w"))
-    term = (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
-    aps = curve.groupBy("b").agg(F.first("P").alias("P"), F.sum(term).alias("ap")).where(F.col("P") > 0)
+    per = labelled.groupBy("risk_score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                             F.count_if(F.col("label") != 1).alias("neg"))
+    per = per.withColumn("has_pos", (F.col("pos") > 0).cast("long"))
+    ranked = running_totals(per, [], "risk_score", ["has_pos"], descending=True,
+                            bucket=F.floor(F.col("risk_score") * 4096).cast("long"))
+    run = F.when(F.col("pos") > 0, F.lit(-1)).otherwise(F.col("cum_has_pos"))
+    collapsed = ranked.groupBy(F.when(F.col("pos") > 0, F.col("risk_score")).alias("_k"), run.alias("_run")).agg(
+        F.max("risk_score").alias("s"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    rep = collapsed.select("s", "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b"))
+    aps = rep.groupBy("b").applyInPandas(_resample_ap(seed), "b long, ap double").where(F.col("ap").isNotNull())
     point = average_precision(labelled.withColumn("_all", F.lit(1)), ["_all"]).select("ap").scalar()
     stats = aps.agg(F.avg("ap").alias("mean"), F.stddev_pop("ap").alias("std"),
                     F.percentile("ap", 0.025).alias("ci_low"), F.percentile("ap", 0.975).alias("ci_high"))
@@ -271,10 +288,12 @@ def ab_test(labelled: DataFrame, control: str = "gbt-1.3", treatment: str = "gbt
         F.count(F.lit(1)).alias("total"), F.count_if(flag & (F.col("label") == 1)).alias("caught"),
         F.count_if(flag & (F.col("label") == 0)).alias("false_alarms"))
     arms = arms.withColumn("caught_rate", safe_ratio(F.col("caught"), F.col("total")))
-    r1 = arms.where(F.col("arm") == treatment).select("caught_rate").scalar()
-    n1 = arms.where(F.col("arm") == treatment).select("total").scalar()
-    r0 = arms.where(F.col("arm") == control).select("caught_rate").scalar()
-    n0 = arms.where(F.col("arm") == control).select("total").scalar()
+    # The arm table has one row per arm, so a window over all of it is a handful of rows.
+    every = Window.partitionBy()
+    r1 = F.max(F.when(F.col("arm") == treatment, F.col("caught_rate"))).over(every)
+    n1 = F.max(F.when(F.col("arm") == treatment, F.col("total"))).over(every)
+    r0 = F.max(F.when(F.col("arm") == control, F.col("caught_rate"))).over(every)
+    n0 = F.max(F.when(F.col("arm") == control, F.col("total"))).over(every)
     se = F.sqrt(r1 * (1 - r1) / n1 + r0 * (1 - r0) / n0)
     diff = r1 - r0
     p = F.when(se > 0, 2 * (1 - normal_cdf(F.abs(diff) / se))).when(diff == 0, F.lit(1.0)).otherwise(F.lit(0.0))
@@ -303,9 +322,10 @@ def fairness_audit(banded: DataFrame, base: str = "30-49", threshold: float = 0.
     per = banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(fav.cast("double")).alias("favourable_rate"),
         safe_ratio(F.count_if(pos & ~fav), F.count_if(pos)).alias("tpr"))
-    base_fav = per.where(F.col("band") == base).select("favourable_rate").scalar()
-    base_tpr = per.where(F.col("band") == base).select("tpr").scalar()
-    joined = per.withColumn("_bf", base_fav).withColumn("_bt", base_tpr)
+    # One row per band: a window over the whole band table is a handful of rows.
+    every = Window.partitionBy()
+    joined = (per.withColumn("_bf", F.max(F.when(F.col("band") == base, F.col("favourable_rate"))).over(every))
+              .withColumn("_bt", F.max(F.when(F.col("band") == base, F.col("tpr"))).over(every)))
     ratio = safe_ratio(F.col("favourable_rate"), F.col("_bf"))
     gap = F.abs(F.col("tpr") - F.col("_bt"))
     return joined.select("band", "rows", "favourable_rate", "tpr", ratio.alias("impact_ratio"),
@@ -340,3 +360,25 @@ def group_thresholds(banded: DataFrame, target_recall: float = 0.6) -> DataFrame
         "band", "positives", F.when(F.col("positives") > 0, F.col("b.risk_score")).alias("threshold"),
         F.when(F.col("positives") > 0, F.col("b.recall")).alias("recall"),
         F.when(F.col("positives") > 0, F.col("b.precision")).alias("precision"))
+
+
+def business_impact(labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per calendar month of scoring: fraud loss before and after the model, review cost,
+    net benefit, return on review cost and friction (false alarms among legitimate rows)."""
+    flag = F.col("risk_score") >= threshold
+    pos = F.col("label") == 1
+    m = labelled.groupBy(F.to_date(F.date_trunc("month", "scored_at")).alias("month")).agg(
+        F.sum(F.when(pos, F.col("amount")).otherwise(0.0)).alias("loss_before"),
+        F.sum(F.when(pos & ~flag, F.col("amount")).otherwise(0.0)).alias("loss_after"),
+        (COST_FALSE_ALARM * F.count_if(flag & ~pos) + COST_TRUE_ALARM * F.count_if(flag & pos)).cast("double")
+        .alias("review_cost"),
+        safe_ratio(F.count_if(flag & ~pos), F.count_if(~pos)).alias("friction_rate"))
+    net = F.col("loss_before") - F.col("loss_after") - F.col("review_cost")
+    return m.select("month", "loss_before", "loss_after", "review_cost", net.alias("net_benefit"),
+                    safe_ratio(net, F.col("review_cost")).alias("roi"), "friction_rate")
+
+
+def focal_weights(labelled: DataFrame, gamma: float = 2.0) -> DataFrame:
+    """weight = (1 - p_true) ^ gamma, where p_true is the served probability of the true class."""
+    p_true = F.when(F.col("label") == 1, F.col("risk_score")).otherwise(1 - F.col("risk_score"))
+    return labelled.select("transaction_id", F.col("label").cast("int"), F.pow(1 - p_true, gamma).alias("weight"))
