@@ -40,11 +40,23 @@ def _norm(v, digits):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", f"{x:.3f}")
+        return (x is None, str(type(x)), str(x))
+    return tuple(k(x) for x in row)
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6):
-    """Same columns and the same multiset of rows, floats rounded to ``digits`` places."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9):
+    """Same columns and the same multiset of rows; floats equal within 1e-9 relative or 1e-6 absolute."""
     got_rows = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
     con = duck(data_dir)
     res = con.execute(sql)
@@ -54,5 +66,5 @@ def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6):
     got = sorted(got_rows, key=_key)
     want = sorted(want_rows, key=_key)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
