@@ -82,25 +82,29 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns (diagonal included) from one
-    aggregation pass; null for a constant column or fewer than two rows."""
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            k = len(pairs)
-            aggs += [F.covar_samp(xa, xb).alias(f"c{k}"), F.stddev_samp(xa).alias(f"sa{k}"),
-                     F.stddev_samp(xb).alias(f"sb{k}"), F.count(xa).alias(f"n{k}")]
-            pairs.append((a, b))
-    wide = df.agg(*aggs)
+    """Pearson correlation of every ordered pair of columns (diagonal included); null for a
+    constant column or fewer than two rows.
+
+    Rows with a null in any listed column are left out (the table promises none). The
+    matrix is computed by MLlib's distributed covariance (one tree aggregation of a
+    dense vector per row); only the k x k result reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    complete = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(complete).select("_v")
+    n = complete.count()
     rows = []
-    for k, (a, b) in enumerate(pairs):
-        corr = F.when(F.col(f"n{k}") >= 2, safe_ratio(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}")))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    if n >= 2:
+        m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+        for i, a in enumerate(columns):
+            for j, b in enumerate(columns):
+                v = float(m[i][j])
+                rows.append((a, b, None if v != v else v))
+    else:
+        rows = [(a, b, None) for a in columns for b in columns]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def label_correlation(df: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
