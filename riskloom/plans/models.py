@@ -160,7 +160,8 @@ def train_logistic(table: DataFrame, model_path: str | None = None):
     train = data.where(F.col("split") == "train")
     stats = cr.fit_standardizer(train, cols)
     keep = ["transaction_id", "is_fraud", "label", "weight", "split"]
-    scaled = cr.apply_standardizer(data, stats, cols, prefix="s_", keep=keep).cache()
+    checkpoint_dir_ready(table.sparkSession)
+    scaled = cr.apply_standardizer(data, stats, cols, prefix="s_", keep=keep).checkpoint(eager=True)
     names = [f"s_{c}" for c in cols]
     model = md.logistic(names, "label", "weight").fit(scaled.where(F.col("split") == "train"))
     if model_path:
@@ -243,3 +244,137 @@ def adverse_action_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (declined.join(reasons, "transaction_id", "left").join(dates, "transaction_id")
             .select("transaction_id", "account_id", "score", F.transform("_r", lambda x: x["feature"]).alias("reasons"),
                     "decision_date", F.date_add("decision_date", 30).alias("response_due")))
+
+
+def behaviour_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 128-dimensional behaviour vector per account from its transaction tokens."""
+    from riskloom.operators.embeddings import behaviour_embeddings
+    return behaviour_embeddings(load_bronze(spark, data_dir), 128)
+
+
+def similar_to_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by cosine similarity of their behaviour vector to the mean vector of accounts
+    with confirmed fraud."""
+    from riskloom.operators.embeddings import behaviour_embeddings, cosine_to_centroid
+    bronze = load_bronze(spark, data_dir)
+    vecs = behaviour_embeddings(bronze, 128)
+    checkpoint_dir_ready(spark)
+    vecs = vecs.checkpoint(eager=True)
+    seeds = bronze.where(F.col("is_fraud") == 1).select("account_id").distinct()
+    return cosine_to_centroid(vecs, seeds)
+
+
+def graph_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 64-dimensional vector per account and device from random walks on the device graph."""
+    from riskloom.operators.embeddings import graph_embeddings
+    _, edges = gr.device_graph(load_bronze(spark, data_dir))
+    return graph_embeddings(edges, 64)
+
+
+def checkpoint_dir_ready(spark: SparkSession) -> str:
+    from riskloom.session import checkpoint_dir
+    return checkpoint_dir(spark)
+
+
+def _ap_of(scored: DataFrame) -> float | None:
+    from riskloom.operators.evaluation import average_precision
+    row = average_precision(scored.select(F.lit(1).alias("g"), F.col("label").cast("int").alias("label"),
+                                          md.positive_probability().alias("risk_score")), ["g"]).first()
+    return None if row is None else row["ap"]
+
+
+def random_search(table: DataFrame, trials: int = 8, rungs: tuple[int, ...] = (10, 30, 60), seed: int = 42) -> DataFrame:
+    """Seeded random search over boosted-tree settings by validation average precision, with
+    successive halving: every trial trains briefly, and only the better half goes on to
+    train longer at each rung."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    checkpoint_dir_ready(table.sparkSession)
+    data = _model_inputs(table).checkpoint(eager=True)
+    train = data.where(F.col("split") == "train").cache()
+    valid = data.where(F.col("split") == "validation").cache()
+    cands = [{"trial": i + 1, "max_depth": int(rng.integers(3, 9)), "step_size": float(rng.uniform(0.02, 0.2)),
+              "subsampling": float(rng.uniform(0.6, 1.0))} for i in range(trials)]
+    results, alive = [], cands
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    for r, iters in enumerate(rungs):
+        scored = []
+        for c in alive:
+            gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=iters,
+                                maxDepth=c["max_depth"], stepSize=c["step_size"], subsamplingRate=c["subsampling"],
+                                featureSubsetStrategy="0.8", maxBins=64, seed=seed)
+            model = Pipeline(stages=[VectorAssembler(inputCols=_input_columns(), outputCol="_features"), gbt]).fit(train)
+            scored.append((c, _ap_of(model.transform(valid))))
+        scored.sort(key=lambda x: -(x[1] if x[1] is not None else -1))
+        keep = max(1, len(scored) // 2) if r < len(rungs) - 1 else len(scored)
+        for i, (c, ap) in enumerate(scored):
+            results.append((c["trial"], c["max_depth"], c["step_size"], c["subsampling"], r + 1, iters, ap, i < keep))
+        alive = [c for c, _ in scored[:keep]]
+    return table.sparkSession.createDataFrame(
+        results, "trial int, max_depth int, step_size double, subsampling double, rung int, max_iter int, "
+                 "validation_ap double, advanced boolean")
+
+
+def random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search for the fraud model with early dropping of weak trials."""
+    return random_search(feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir)))
+
+
+def nested_cv(table: DataFrame, outer: int = 5, inner: int = 3, regs: tuple[float, ...] = (0.001, 0.01, 0.1),
+              seed: int = 42) -> DataFrame:
+    """Tuned-model quality by nested cross-validation: folds are whole accounts (seeded hash),
+    each outer fold is scored by a logistic model tuned on three inner folds of the rest."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from riskloom.functions.columns import unit_hash
+    data = _model_inputs(table).withColumn("_outer", F.floor(unit_hash("account_id", seed) * outer).cast("int")) \
+        .withColumn("_inner", F.floor(unit_hash("account_id", seed + 1) * inner).cast("int"))
+    checkpoint_dir_ready(table.sparkSession)
+    data = data.select("account_id", "label", "weight", "_outer", "_inner", *_input_columns()).checkpoint(eager=True)
+    lr = LogisticRegression(featuresCol="_z", labelCol="label", weightCol="weight", maxIter=50)
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=_input_columns(), outputCol="_features"),
+                            StandardScaler(inputCol="_features", outputCol="_z", withMean=True, withStd=True), lr])
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    rows = []
+    for k in range(outer):
+        fit_rows = data.where(F.col("_outer") != k)
+        cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=inner, foldCol="_inner",
+                            evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR"),
+                            parallelism=len(regs), seed=seed)
+        model = cv.fit(fit_rows)
+        best = int(max(range(len(regs)), key=lambda i: model.avgMetrics[i]))
+        held = data.where(F.col("_outer") == k)
+        rows.append((k + 1, float(regs[best]), float(model.avgMetrics[best]), _ap_of(model.bestModel.transform(held)),
+                     held.count()))
+    return table.sparkSession.createDataFrame(
+        rows, "outer_fold int, reg_param double, inner_pr_auc double, outer_ap double, outer_rows bigint")
+
+
+def nested_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five outer scoring folds, each tuned by three inner folds."""
+    return nested_cv(feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir)))
+
+
+def robustness_augment(table: DataFrame, epsilon: float = 0.1) -> DataFrame:
+    """Training rows plus copies shifted by ``epsilon`` along the sign of the logistic loss gradient
+    with respect to the (standardised) features: sign((p - y) * coefficient)."""
+    model, scaled, names = train_logistic(table)
+    train = model.transform(scaled.where(F.col("split") == "train"))
+    coef = [float(c) for c in model.stages[-1].coefficients]
+    p = md.positive_probability()
+    orig = train.select("transaction_id", F.lit(False).alias("augmented"), F.col("label").cast("int").alias("label"),
+                        F.array(*names).alias("features"))
+    shifted = train.select("transaction_id", F.lit(True).alias("augmented"), F.col("label").cast("int").alias("label"),
+                           F.array(*[F.col(n) + epsilon * F.signum((p - F.col("label")) * coef[i])
+                                     for i, n in enumerate(names)]).alias("features"))
+    return orig.unionByName(shifted)
+
+
+def robustness_augment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows and their gradient-sign perturbed copies for robust training."""
+    return robustness_augment(feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir)))
