@@ -53,6 +53,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """(row count, sum of 64-bit row hashes) of an edge set: one partial aggregation."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Undirected components labelled by their smallest vertex id: (vertex, component).
 
@@ -62,6 +68,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     unless ``max_rounds`` is given, in which case not converging raises.
     """
     e = _cut(_undirected(edges))
+    sig = _signature(e)
     rounds = 0
     while True:
         rounds += 1
@@ -77,9 +84,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         small_nb = smaller.join(ms, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
         small_self = ms.select("src", F.col("_m").alias("dst"))
         nxt = _cut(_undirected(small_nb.unionByName(small_self)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        nsig = _signature(nxt)
+        # Equal size and hash sum is checked exactly before stopping.
+        same = nsig == sig and nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        e, sig = nxt, nsig
+        if same:
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
