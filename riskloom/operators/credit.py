@@ -131,9 +131,8 @@ def fit_standardizer(train: DataFrame, columns: list[str]) -> DataFrame:
 def apply_standardizer(df: DataFrame, stats: DataFrame, columns: list[str], prefix: str = "z_",
                        keep: list[str] | None = None) -> DataFrame:
     """z = (value - mean) / deviation, 0 for a constant column. The one-row statistics table is
-    attached with a broadcast join on a constant key."""
-    s = F.broadcast(stats.withColumn("_one", F.lit(1)))
-    joined = df.withColumn("_one", F.lit(1)).join(s, "_one")
-    z = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
+    read once as a struct-valued scalar subquery."""
+    s = stats.select(F.struct(*stats.columns)).scalar()
+    z = [F.when(s[f"_s_{c}"] > 0, (F.col(c) - s[f"_m_{c}"]) / s[f"_s_{c}"]).otherwise(F.lit(0.0))
          .alias(f"{prefix}{c}") for c in columns]
-    return joined.select(*(keep or []), *z)
+    return df.select(*(keep or []), *z)

@@ -70,6 +70,10 @@ def score_curve(labelled: DataFrame, by: list[str], score: str = "risk_score", l
         F.sum(F.when(F.col(label) == 1, 0).otherwise(w)).alias("neg"))
     cum = running_totals(per, by, score, ["pos", "neg"], descending=True,
                          bucket=F.floor(F.col(score) * 4096).cast("long"))
+    if not by:
+        # Whole-table totals are scalar subqueries, not a join on a constant key.
+        t = per.select(F.struct(F.sum("pos").alias("P"), F.sum("neg").alias("N"))).scalar()
+        return cum.withColumn("P", t["P"]).withColumn("N", t["N"])
     totals = per.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.join(totals, by, "inner")
 
@@ -268,7 +272,7 @@ def bootstrap_average_precision(labelled: DataFrame, resamples: int = 1000, seed
         F.max("risk_score").alias("s"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     rep = collapsed.select("s", "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b"))
     aps = rep.groupBy("b").applyInPandas(_resample_ap(seed), "b long, ap double").where(F.col("ap").isNotNull())
-    point = average_precision(labelled.withColumn("_all", F.lit(1)), ["_all"]).select("ap").scalar()
+    point = average_precision(labelled, []).select("ap").scalar()
     stats = aps.agg(F.avg("ap").alias("mean"), F.stddev_pop("ap").alias("std"),
                     F.percentile("ap", 0.025).alias("ci_low"), F.percentile("ap", 0.975).alias("ci_high"))
     return stats.select(F.lit(resamples).cast("int").alias("resamples"), point.alias("point"),

@@ -47,13 +47,13 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     Values are counted per distinct value, ranked with ``running_totals`` and each target
     position is found in the value range that covers it, so no group is sorted in one task.
     """
-    keep = list(by)
-    if not by:
-        df, by = df.withColumn("_g", F.lit(0)), ["_g"]
     vals = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    n = vals.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
     ranked = running_totals(vals, by, value, ["_cnt"], descending=False)
-    ranked = ranked.join(n, on=by, how="inner")
+    if by:
+        ranked = ranked.join(vals.groupBy(*by).agg(F.sum("_cnt").alias("_n")), on=by, how="inner")
+    else:
+        # A whole-table total is a scalar subquery, not a join on a constant key.
+        ranked = ranked.withColumn("_n", vals.select(F.sum("_cnt")).scalar())
     # Each probability needs the values at 0-based ranks floor(p(n-1)) and ceil(p(n-1)).
     targets = F.array(*[F.struct(F.lit(float(p)).alias("p"),
                                  (F.lit(float(p)) * (F.col("_n") - 1)).alias("pos")) for p in probs])
@@ -67,4 +67,4 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     agg = hits.groupBy(*by, F.col("t.p").alias("p"), F.col("t.pos").alias("pos")).agg(
         F.max(F.when(lo_here, F.col(value))).alias("_lo"), F.max(F.when(hi_here, F.col(value))).alias("_hi"))
     frac = F.col("pos") - F.floor(F.col("pos"))
-    return agg.select(*keep, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).cast("double").alias("quantile"))
+    return agg.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).cast("double").alias("quantile"))

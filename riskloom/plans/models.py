@@ -278,8 +278,8 @@ def checkpoint_dir_ready(spark: SparkSession) -> str:
 
 def _ap_of(scored: DataFrame) -> float | None:
     from riskloom.operators.evaluation import average_precision
-    row = average_precision(scored.select(F.lit(1).alias("g"), F.col("label").cast("int").alias("label"),
-                                          md.positive_probability().alias("risk_score")), ["g"]).first()
+    row = average_precision(scored.select(F.col("label").cast("int").alias("label"),
+                                          md.positive_probability().alias("risk_score")), []).first()
     return None if row is None else row["ap"]
 
 
