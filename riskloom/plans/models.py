@@ -118,8 +118,13 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_inputs(table: DataFrame) -> DataFrame:
-    """Null features become 0 with an indicator column, and each row gets its class weight."""
-    out = table
+    """Null features become 0 with an indicator column, and each row gets its class weight.
+
+    The feature table is materialised once into the checkpoint folder, because the
+    class counts, scaling statistics and model fits each read it again.
+    """
+    checkpoint_dir_ready(table.sparkSession)
+    out = table.checkpoint(eager=True)
     for c in FRAUD_FEATURES:
         out = out.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
             c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
