@@ -12,10 +12,8 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,34 +51,82 @@ def forest_pipeline(features: list[str], label: str, trees: int = 100, seed: int
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_features"), forest])
 
 
+def tree_nodes(tree_model) -> list[tuple]:
+    """The nodes of a fitted MLlib decision tree as (feature, threshold, prediction, left, right),
+    left and right being list indexes (-1 for a leaf). The tree has at most 2^(depth+1) nodes and
+    is already held by the driver-side model."""
+    nodes, stack = [], [(tree_model._java_obj.rootNode(), None, None)]
+    while stack:
+        node, parent, side = stack.pop()
+        idx = len(nodes)
+        if parent is not None:
+            f, t, p, left, right = nodes[parent]
+            nodes[parent] = (f, t, p, idx, right) if side == "L" else (f, t, p, left, idx)
+        if node.getClass().getSimpleName() == "InternalNode":
+            split = node.split()
+            nodes.append((int(split.featureIndex()), float(split.threshold()), float(node.prediction()), -1, -1))
+            stack.append((node.rightChild(), idx, "R"))
+            stack.append((node.leftChild(), idx, "L"))
+        else:
+            nodes.append((-1, 0.0, float(node.prediction()), -1, -1))
+    return nodes
+
+
+def truncated_prediction(nodes: list[tuple], features: list[str], depth: int) -> F.Column:
+    """The prediction of the tree cut at ``depth``: nodes at that depth answer with their own
+    majority class, exactly what MLlib fits with maxDepth = depth (splits never depend on it)."""
+    def build(i: int, d: int) -> F.Column:
+        f, t, p, left, right = nodes[i]
+        if f < 0 or d == depth:
+            return F.lit(p)
+        return F.when(F.col(features[f]) <= t, build(left, d + 1)).otherwise(build(right, d + 1))
+    return build(0, 0)
+
+
 def grid_search_tree(train: DataFrame, features: list[str], label: str, folds: int = 5, seed: int = 42,
                      split_sizes: list[int] = TREE_SPLIT_SIZES, depths: list[int] = TREE_DEPTHS,
                      parallelism: int = 8):
     """Cross-validated accuracy of a tree over (split size, depth); returns (best refit model, grid table).
 
-    Folds come from a seeded hash of the row key and label, so they are repeatable and
-    independent of partitioning. MLlib has no minimum split size; a split size s maps
-    to at least ceil(s / 2) rows per child, the closest MLlib control.
+    For each split size and fold one tree is grown to the largest depth; shallower trees
+    are its truncations (MLlib chooses every split independently of maxDepth), so the
+    25 x 10 x 5 grid needs 125 fits, run ``parallelism`` at a time, and every depth is
+    scored in one aggregation over the held-out fold. Folds come from a seeded hash of
+    the row key and label, so they are repeatable and independent of partitioning. MLlib
+    has no minimum split size; a split size s maps to at least ceil(s / 2) rows per child.
     """
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    tree = DecisionTreeClassifier(featuresCol="_features", labelCol=label, impurity="gini", maxBins=64, seed=seed)
-    grid = (ParamGridBuilder().addGrid(tree.minInstancesPerNode, [max(1, math.ceil(s / 2)) for s in split_sizes])
-            .addGrid(tree.maxDepth, depths).build())
+    from concurrent.futures import ThreadPoolExecutor
+
+    from riskloom.session import checkpoint_dir
+    checkpoint_dir(train.sparkSession)
     data = train.withColumn("_fold", F.floor(unit_hash(F.concat_ws(":", F.col("id"), F.col(label)), seed) * folds)
-                            .cast("int"))
-    cv = CrossValidator(estimator=Pipeline(stages=[assembler, tree]), estimatorParamMaps=grid,
-                        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
-                        numFolds=folds, foldCol="_fold", parallelism=parallelism, seed=seed)
-    model = cv.fit(data)
-    rows = []
-    for params, acc in zip(grid, model.avgMetrics):
-        vals = {p.name: v for p, v in params.items()}
-        rows.append((int(vals["minInstancesPerNode"]), int(vals["maxDepth"]), float(acc)))
-    best = max(rows, key=lambda r: (r[2], -r[1], -r[0]))
+                            .cast("int")).checkpoint(eager=True)
+    deepest = max(depths)
+    acc: dict[tuple[int, int], list[float]] = {}
+    for k in range(folds):
+        fit_rows = data.where(F.col("_fold") != k).cache()
+        held = data.where(F.col("_fold") == k)
+
+        def fit(s: int):
+            model = tree_pipeline(features, label, deepest, max(1, math.ceil(s / 2)), seed).fit(fit_rows)
+            return s, tree_nodes(model.stages[-1])
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            trees = list(pool.map(fit, split_sizes))
+        exprs = [F.avg((truncated_prediction(nodes, features, d) == F.col(label)).cast("double")).alias(f"a_{s}_{d}")
+                 for s, nodes in trees for d in depths]
+        row = held.agg(*exprs).first()
+        for s, _ in trees:
+            for d in depths:
+                acc.setdefault((s, d), []).append(row[f"a_{s}_{d}"])
+        fit_rows.unpersist()
+    rows = [(s, max(1, math.ceil(s / 2)), d, float(sum(v) / len(v))) for (s, d), v in acc.items()]
+    best = max(rows, key=lambda r: (r[3], -r[2], -r[0]))
+    model = tree_pipeline(features, label, best[2], best[1], seed).fit(train)
     table = train.sparkSession.createDataFrame(
-        [(r[0] * 2, r[0], r[1], r[2], r == best) for r in rows],
+        [(r[0], r[1], r[2], r[3], r == best) for r in rows],
         "split_size int, min_instances_per_node int, max_depth int, cv_accuracy double, chosen boolean")
-    return model.bestModel, table
+    return model, table
 
 
 def boosted_trees(features: list[str], label: str, weight: str, validation: str, seed: int = 42,

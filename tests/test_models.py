@@ -74,3 +74,20 @@ def test_anomaly_scores_shape(spark, sf_dir):
     means = {r["is_fraud"]: r["m"] for r in scores.join(labels, "transaction_id").groupBy("is_fraud")
              .agg(F.avg("score").alias("m")).collect()}
     assert means[1] > means[0]
+
+
+def test_truncated_trees_equal_shallower_fits(spark, sf_dir):
+    import math
+    from riskloom.functions.columns import unit_hash
+    train, _, names = mp.credit_frame(spark, sf_dir)
+    _, grid = md.grid_search_tree(train, names, "is_default", split_sizes=[30], depths=[2, 5])
+    data = train.withColumn("_fold", F.floor(unit_hash(F.concat_ws(":", F.col("id"), F.col("is_default")), 42) * 5)
+                            .cast("int"))
+    for r in grid.collect():
+        accs = []
+        for k in range(5):
+            m = md.tree_pipeline(names, "is_default", r["max_depth"], math.ceil(r["split_size"] / 2)).fit(
+                data.where(F.col("_fold") != k))
+            accs.append(m.transform(data.where(F.col("_fold") == k)).select(
+                F.avg((F.col("prediction") == F.col("is_default")).cast("double"))).first()[0])
+        assert abs(r["cv_accuracy"] - sum(accs) / 5) < 1e-12
