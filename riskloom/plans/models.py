@@ -304,14 +304,19 @@ def random_search(table: DataFrame, trials: int = 8, rungs: tuple[int, ...] = (1
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
+    from concurrent.futures import ThreadPoolExecutor
+
+    def trial(c, iters):
+        gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=iters,
+                            maxDepth=c["max_depth"], stepSize=c["step_size"], subsamplingRate=c["subsampling"],
+                            featureSubsetStrategy="0.8", maxBins=64, seed=seed)
+        model = Pipeline(stages=[VectorAssembler(inputCols=_input_columns(), outputCol="_features"), gbt]).fit(train)
+        return c, _ap_of(model.transform(valid))
+
     for r, iters in enumerate(rungs):
-        scored = []
-        for c in alive:
-            gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=iters,
-                                maxDepth=c["max_depth"], stepSize=c["step_size"], subsamplingRate=c["subsampling"],
-                                featureSubsetStrategy="0.8", maxBins=64, seed=seed)
-            model = Pipeline(stages=[VectorAssembler(inputCols=_input_columns(), outputCol="_features"), gbt]).fit(train)
-            scored.append((c, _ap_of(model.transform(valid))))
+        # Trials of one rung are independent fits, submitted to Spark concurrently.
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(alive)))) as pool:
+            scored = list(pool.map(lambda c: trial(c, iters), alive))
         scored.sort(key=lambda x: -(x[1] if x[1] is not None else -1))
         keep = max(1, len(scored) // 2) if r < len(rungs) - 1 else len(scored)
         for i, (c, ap) in enumerate(scored):

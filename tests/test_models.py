@@ -91,3 +91,14 @@ def test_truncated_trees_equal_shallower_fits(spark, sf_dir):
             accs.append(m.transform(data.where(F.col("_fold") == k)).select(
                 F.avg((F.col("prediction") == F.col("is_default")).cast("double"))).first()[0])
         assert abs(r["cv_accuracy"] - sum(accs) / 5) < 1e-12
+
+
+def test_random_search_halves_trials(spark, sf_dir):
+    table = mp.feature_table(mp.load_bronze(spark, sf_dir), mp.read_kyc(spark, sf_dir))
+    rows = mp.random_search(table, trials=4, rungs=(3, 6)).collect()
+    first = [r for r in rows if r["rung"] == 1]
+    second = [r for r in rows if r["rung"] == 2]
+    assert len(first) == 4 and len(second) == 2
+    assert {r["trial"] for r in second} == {r["trial"] for r in first if r["advanced"]}
+    best_first = sorted((r["validation_ap"] for r in first), reverse=True)[:2]
+    assert sorted((r["validation_ap"] for r in first if r["advanced"]), reverse=True) == best_first
