@@ -130,9 +130,14 @@ def fit_standardizer(train: DataFrame, columns: list[str]) -> DataFrame:
 
 def apply_standardizer(df: DataFrame, stats: DataFrame, columns: list[str], prefix: str = "z_",
                        keep: list[str] | None = None) -> DataFrame:
-    """z = (value - mean) / deviation, 0 for a constant column. The one-row statistics table is
-    read once as a struct-valued scalar subquery."""
-    s = stats.select(F.struct(*stats.columns)).scalar()
-    z = [F.when(s[f"_s_{c}"] > 0, (F.col(c) - s[f"_m_{c}"]) / s[f"_s_{c}"]).otherwise(F.lit(0.0))
-         .alias(f"{prefix}{c}") for c in columns]
+    """z = (value - mean) / deviation, 0 for a constant column. The one-row statistics table
+    (two numbers per column) is read once and applied as constants."""
+    s = stats.first().asDict()
+    z = []
+    for c in columns:
+        mean, dev = s[f"_m_{c}"], s[f"_s_{c}"]
+        if dev is None or mean is None or not dev > 0:
+            z.append(F.lit(0.0).alias(f"{prefix}{c}"))
+        else:
+            z.append(((F.col(c) - F.lit(mean)) / F.lit(dev)).alias(f"{prefix}{c}"))
     return df.select(*(keep or []), *z)
