@@ -13,8 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Every date, hour and week rule of the jobs is defined in UTC, so jobs set the session
+    time zone to UTC before they read."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """One Parquet table of a data folder, optionally under a declared schema."""
+    """One Parquet table of a data folder, optionally under a declared schema (session in UTC)."""
+    use_utc(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
