@@ -157,27 +157,32 @@ def ring_loss_concentration(components: DataFrame, bronze: DataFrame) -> DataFra
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 10) -> DataFrame:
-    """PageRank with edges in both directions; the rank of vertices without edges is spread evenly."""
-    und = _undirected(edges)
+    """PageRank with edges in both directions; the rank of vertices without edges is spread evenly.
+
+    The edge list is materialised once; each step is one join and one aggregation, and
+    the rank table is checkpointed every few steps to keep the plan short.
+    """
+    und = _cut(_undirected(edges))
     deg = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = vertices.count()
     ranks = _cut(vertices.select("vertex").join(deg.withColumnRenamed("src", "vertex"), "vertex", "left")
                  .withColumn("deg", F.coalesce(F.col("deg"), F.lit(0))).withColumn("rank", F.lit(1.0 / n)))
     for i in range(iterations):
-        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (und.join(ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("deg")).alias("c")), "src")
+        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        contrib = (und.join(ranks.where(F.col("deg") > 0).select(F.col("vertex").alias("src"),
+                                                                 (F.col("rank") / F.col("deg")).alias("c")), "src")
                    .groupBy(F.col("dst").alias("vertex")).agg(F.sum("c").alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
         nxt = ranks.join(contrib, "vertex", "left").select(
-            "vertex", "deg", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+            "vertex", "deg", (base + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
         ranks = _cut(nxt) if i % 3 == 2 or i == iterations - 1 else nxt
     return ranks.select("vertex", "rank")
 
 
 def propagate_risk(vertices: DataFrame, edges: DataFrame, seeds: DataFrame, steps: int = 5) -> DataFrame:
     """Synchronous mean-of-neighbours risk spreading with seeds fixed at 1.0 and vertices
-    without neighbours at 0."""
-    und = _undirected(edges)
+    without neighbours at 0. The edge list is materialised once."""
+    und = _cut(_undirected(edges))
     seed_set = seeds.select("vertex").distinct().withColumn("seed", F.lit(True))
     state = vertices.select("vertex").join(seed_set, "vertex", "left").withColumn(
         "seed", F.coalesce(F.col("seed"), F.lit(False))).withColumn(
@@ -195,7 +200,7 @@ def propagate_risk(vertices: DataFrame, edges: DataFrame, seeds: DataFrame, step
 
 def snowball(edges: DataFrame, seeds: DataFrame, hops: int = 2) -> DataFrame:
     """Vertices within ``hops`` of the seeds with their shortest distance (breadth-first frontier)."""
-    und = _undirected(edges)
+    und = _cut(_undirected(edges))
     seen = seeds.select("vertex").distinct().withColumn("distance", F.lit(0))
     frontier = seen
     for h in range(1, hops + 1):

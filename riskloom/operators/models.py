@@ -34,7 +34,8 @@ def confusion_row(pred: DataFrame, name: str, label: str = "is_default") -> Data
     agg = pred.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
                    F.count_if(~p & ~y).alias("tn"), F.count_if(~p & y).alias("fn"))
     return agg.select(F.lit(name).alias("model"), "test_rows", "tp", "fp", "tn", "fn",
-                      ((F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("accuracy"))
+                      F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("test_rows").cast("double"))
+                      .alias("accuracy"))
 
 
 def tree_pipeline(features: list[str], label: str, max_depth: int = 30, min_instances: int = 1,
