@@ -165,6 +165,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, itera
     und = _cut(_undirected(edges))
     deg = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = vertices.count()
+    if n == 0:
+        return vertices.select("vertex", F.lit(None).cast("double").alias("rank"))
     ranks = _cut(vertices.select("vertex").join(deg.withColumnRenamed("src", "vertex"), "vertex", "left")
                  .withColumn("deg", F.coalesce(F.col("deg"), F.lit(0))).withColumn("rank", F.lit(1.0 / n)))
     for i in range(iterations):
