@@ -203,8 +203,13 @@ UNION ALL SELECT vertex, 2 FROM h2 WHERE vertex NOT IN (SELECT vertex FROM seeds
 
 
 def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangle density among accounts sharing devices with at most 50 accounts."""
-    return gr.clustering_coefficient(load_bronze(spark, data_dir))[0]
+    """Triangle density among accounts sharing devices with at most 50 accounts; the ignored hub
+    devices and their account counts are written as a JSON report."""
+    from riskloom.session import work_dir
+    from riskloom.sources.writers import write_report
+    coefficients, hubs = gr.clustering_coefficient(load_bronze(spark, data_dir))
+    write_report(hubs, work_dir(spark, "clustering") + "/ignored_hubs")
+    return coefficients
 
 
 def ignored_hub_devices(spark: SparkSession, data_dir: str) -> DataFrame:
