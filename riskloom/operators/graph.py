@@ -36,9 +36,10 @@ def identity_graph(bronze: DataFrame) -> DataFrame:
 def device_graph(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(vertices(vertex, kind), edges(src, dst)) of the account-device graph; every account is a
     vertex, devices only when non-null; edges are distinct account-to-device pairs."""
-    accounts = bronze.select(account_vertex().alias("vertex")).distinct().withColumn("kind", F.lit("account"))
-    edges = bronze.where(F.col("device_id").isNotNull()).select(
-        account_vertex().alias("src"), device_vertex().alias("dst")).distinct()
+    # One distinct (account, device) pass feeds both the account vertices and the edges.
+    pairs = bronze.select("account_id", "device_id").distinct()
+    accounts = pairs.select(account_vertex().alias("vertex")).distinct().withColumn("kind", F.lit("account"))
+    edges = pairs.where(F.col("device_id").isNotNull()).select(account_vertex().alias("src"), device_vertex().alias("dst"))
     devices = edges.select(F.col("dst").alias("vertex")).distinct().withColumn("kind", F.lit("device"))
     return accounts.unionByName(devices), edges
 
