@@ -14,8 +14,8 @@ def keep_latest(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFram
 
     Remaining ties are broken on every other column in column order, also
     descending with nulls lowest, so exact copies collapse to one row and the
-    result never depends on partitioning. Rows with a null in a key column are
-    rejected with ValueError semantics left to ``reject_null_keys``.
+    result never depends on partitioning. Rows with a null key would collapse into one;
+    leave them out with ``reject_null_keys`` first.
 
     Spark plans ``row_number() = 1`` with a partial per-partition limit before the
     shuffle, so most copies are dropped map-side.
@@ -27,11 +27,8 @@ def keep_latest(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFram
 
 
 def reject_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys are all present; a null key raises at run time instead of collapsing rows."""
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return df.withColumn("_bad", F.when(cond, F.raise_error(F.lit(f"null key in {keys}")))).drop("_bad")
+    """Rows whose keys are all present. The quality report of the raw table counts the others."""
+    return df.dropna(subset=keys)
 
 
 def derive_event_date(df: DataFrame) -> DataFrame:

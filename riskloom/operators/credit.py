@@ -76,7 +76,8 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     values = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     grid = values.select("v", "c", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     x = lo + (F.col("point") - 1) * step
-    kern = F.col("c") * F.exp(-F.pow((x - F.col("v")) / h, 2) / 2) / (h * math.sqrt(2 * math.pi))
+    # A constant column has no bandwidth and so a null density.
+    kern = F.try_divide(F.col("c") * F.exp(-F.pow(F.try_divide(x - F.col("v"), h), 2) / 2), h * math.sqrt(2 * math.pi))
     return grid.groupBy("point").agg(F.sum(kern).alias("_k")).select(
         F.col("point").cast("int"), (lo + (F.col("point") - 1) * step).alias("x"), (F.col("_k") / n).alias("density"))
 
@@ -94,14 +95,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
     vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(complete).select("_v")
-    n = complete.count()
+    stats = complete.agg(F.count(F.lit(1)).alias("_n"), *[(F.min(c) < F.max(c)).alias(c) for c in columns]).first()
     rows = []
-    if n >= 2:
+    if stats["_n"] >= 2:
         m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
         for i, a in enumerate(columns):
             for j, b in enumerate(columns):
                 v = float(m[i][j])
-                rows.append((a, b, None if v != v else v))
+                rows.append((a, b, v if stats[a] and stats[b] else None))
     else:
         rows = [(a, b, None) for a in columns for b in columns]
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")

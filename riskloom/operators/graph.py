@@ -161,7 +161,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, itera
     """PageRank with edges in both directions; the rank of vertices without edges is spread evenly.
 
     The edge list is materialised once; each step is one join and one aggregation, and
-    the rank table is checkpointed every few steps to keep the plan short.
+    the rank table is checkpointed after each, because a step reads it twice.
     """
     und = _cut(_undirected(edges))
     deg = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -170,7 +170,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, itera
         return vertices.select("vertex", F.lit(None).cast("double").alias("rank"))
     ranks = _cut(vertices.select("vertex").join(deg.withColumnRenamed("src", "vertex"), "vertex", "left")
                  .withColumn("deg", F.coalesce(F.col("deg"), F.lit(0))).withColumn("rank", F.lit(1.0 / n)))
-    for i in range(iterations):
+    for _ in range(iterations):
         dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (und.join(ranks.where(F.col("deg") > 0).select(F.col("vertex").alias("src"),
                                                                  (F.col("rank") / F.col("deg")).alias("c")), "src")
@@ -178,7 +178,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, itera
         base = (1 - damping) / n + damping * dangling / n
         nxt = ranks.join(contrib, "vertex", "left").select(
             "vertex", "deg", (base + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
-        ranks = _cut(nxt) if i % 3 == 2 or i == iterations - 1 else nxt
+        ranks = _cut(nxt)
     return ranks.select("vertex", "rank")
 
 
@@ -191,13 +191,11 @@ def propagate_risk(vertices: DataFrame, edges: DataFrame, seeds: DataFrame, step
         "seed", F.coalesce(F.col("seed"), F.lit(False))).withColumn(
         "risk", F.when(F.col("seed"), 1.0).otherwise(0.0))
     state = _cut(state)
-    for i in range(steps):
+    for _ in range(steps):
         mean_nb = (und.join(state.select(F.col("vertex").alias("dst"), "risk"), "dst")
                    .groupBy(F.col("src").alias("vertex")).agg(F.avg("risk").alias("nb")))
-        state = state.join(mean_nb, "vertex", "left").select(
-            "vertex", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce(F.col("nb"), F.lit(0.0))).alias("risk"))
-        if i % 2 == 1 or i == steps - 1:
-            state = _cut(state)
+        state = _cut(state.join(mean_nb, "vertex", "left").select(
+            "vertex", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce(F.col("nb"), F.lit(0.0))).alias("risk")))
     return state.select("vertex", "risk")
 
 
@@ -219,6 +217,12 @@ def account_device_pairs(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("device_id").isNotNull()).select("account_id", "device_id").distinct()
 
 
+def hub_devices(bronze: DataFrame, hub_limit: int = 50) -> DataFrame:
+    """Devices used by more than ``hub_limit`` distinct accounts, with their account_count."""
+    return account_device_pairs(bronze).groupBy("device_id").agg(F.count(F.lit(1)).alias("account_count")).where(
+        F.col("account_count") > hub_limit)
+
+
 def clustering_coefficient(bronze: DataFrame, hub_limit: int = 50) -> tuple[DataFrame, DataFrame]:
     """(per-account triangle density, ignored hub devices).
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import graph as gr
 from riskloom.plans.common import BRONZE_SQL, load_bronze
+from riskloom.session import work_dir
 from riskloom.sources.readers import read_table
 
 
@@ -212,9 +213,16 @@ def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficients
 
 
-def ignored_hub_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hub devices the clustering coefficient leaves out, with their account counts."""
-    return gr.clustering_coefficient(load_bronze(spark, data_dir))[1]
+def ignored_hub_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hub devices that the clustering coefficient leaves out, with their account counts."""
+    path = work_dir(spark, "hub-devices")
+    gr.hub_devices(load_bronze(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+IGNORED_HUB_DEVICES_SQL = f"""WITH {BRONZE_SQL}
+SELECT device_id, count(DISTINCT account_id) AS account_count FROM bronze WHERE device_id IS NOT NULL
+GROUP BY device_id HAVING count(DISTINCT account_id) > 50"""
 
 
 CLUSTERING_COEFFICIENT_SQL = f"""WITH {BRONZE_SQL},

@@ -8,6 +8,7 @@ folder and returns what it wrote, read back.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from riskloom.operators import quality as qa
 from riskloom.plans.common import BRONZE_SQL, SILVER_KYC_SQL, load_bronze
 from riskloom.session import work_dir
 from riskloom.sources import writers as wr
-from riskloom.sources.readers import read_kyc, read_transactions
+from riskloom.sources.readers import read_kyc, read_table, read_transactions
 from riskloom.sources.schemas import KYC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 REQUIRED_TRANSACTION_COLUMNS = ["transaction_id", "account_id", "amount", "event_time", "event_date"]
@@ -141,15 +142,14 @@ SELECT transaction_id, account_id, amount, event_time, is_fraud FROM bronze"""
 
 
 def apply_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep 12 months before 2024-01-01 and delete the older date partitions from storage."""
+    """Keep 12 months before 2024-01-01; expired date partitions are deleted from storage, newer ones stay."""
     path = work_dir(spark, "retention") + "/bronze"
     wr.write_partitioned(load_bronze(spark, data_dir), path, ["event_date"])
     stored = spark.read.parquet(path)
     as_of, months = "2024-01-01", 12
-    kept = cl.apply_retention(stored, as_of, months)
     # Distinct dates of the table: one value per day, so this list is small.
-    dropped = [r[0] for r in stored.join(kept.select("event_date").distinct(), "event_date", "left_anti")
-               .select("event_date").distinct().collect()]
+    expired = F.col("event_date") < F.add_months(F.lit(as_of).cast("date"), -months)
+    dropped = [r[0] for r in stored.where(expired).select("event_date").distinct().collect()]
     wr.delete_partitions(spark, path, "event_date", dropped)
     return cl.apply_retention(spark.read.parquet(path), as_of, months).select("transaction_id", "event_date", "amount")
 
@@ -181,8 +181,15 @@ SELECT transaction_id, event_time, amount, len(reasons) = 0 AS valid, reasons FR
 
 
 def tokenize_pii_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace personal KYC columns with keyed tokens; the key comes from ``riskloom.pii.key``."""
-    key = spark.conf.get("riskloom.pii.key", None) or "riskloom-default-token-key"
+    """Replace personal KYC columns with keyed tokens.
+
+    The key comes from the setting ``riskloom.pii.key``. Without one, a random key is drawn for the
+    session, so tokens match within the session only.
+    """
+    key = spark.conf.get("riskloom.pii.key", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("riskloom.pii.key", key)
     out = cl.tokenize_pii(read_kyc(spark, data_dir), key)
     return out.select("customer_id", "account_id", "kyc_date", *cl.PII_COLUMNS)
 
@@ -226,7 +233,9 @@ FROM kyc_records""" for c in KYC_COLUMNS)
 
 def batch_contract_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily completeness, freshness, volume-drop and schema checks of arriving transactions."""
-    return qa.contract_checks(read_transactions(spark, data_dir), TRANSACTION_SCHEMA, REQUIRED_TRANSACTION_COLUMNS)
+    arrived = read_table(spark, data_dir, "card_transactions")
+    return qa.contract_checks(read_transactions(spark, data_dir), TRANSACTION_SCHEMA, REQUIRED_TRANSACTION_COLUMNS,
+                              arrived=arrived)
 
 
 BATCH_CONTRACT_CHECKS_SQL = """WITH d AS (SELECT CAST(event_time AS DATE) AS batch_date, count(*)::BIGINT AS rows,

@@ -15,11 +15,12 @@ from riskloom.operators import models as md
 from riskloom.operators import quality as qa
 from riskloom.operators.cleaning import random_split, time_split
 from riskloom.operators.identity import kyc_as_of_transaction
+from riskloom.operators.scoring import decision_tier
 from riskloom.plans.common import load_bronze
 from riskloom.plans.credit import CREDIT_COLUMNS, STUDY_FEATURES, credit
 from riskloom.session import work_dir
 from riskloom.sources import writers as wr
-from riskloom.sources.readers import read_kyc
+from riskloom.sources.readers import read_kyc, read_table
 
 LABEL = "is_default"
 
@@ -117,9 +118,11 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
 
 
-def _model_inputs(table: DataFrame) -> DataFrame:
+def _model_inputs(table: DataFrame, labelled_only: bool = True) -> DataFrame:
     """Null features become 0 with an indicator column, and each row gets its class weight.
 
+    Unlabelled rows, which can be scored and explained but not learned from, come along unless ``labelled_only``.
+
     The feature table is materialised once into the checkpoint folder, because the
     class counts, scaling statistics and model fits each read it again.
     """
@@ -133,7 +136,7 @@ def _model_inputs(table: DataFrame) -> DataFrame:
     n_pos = train.select(F.count_if(F.col("is_fraud") == 1)).scalar()
     n_neg = train.select(F.count_if(F.col("is_fraud") == 0)).scalar()
     weight = F.when(F.col("is_fraud") == 1, F.try_divide(n_neg.cast("double"), n_pos.cast("double"))).otherwise(1.0)
-    return labelled.withColumn("weight", F.coalesce(weight, F.lit(1.0))).withColumn(
+    return (labelled if labelled_only else out).withColumn("weight", F.coalesce(weight, F.lit(1.0))).withColumn(
         "label", F.col("is_fraud").cast("double")).withColumn("is_validation", F.col("split") == "validation")
 
 
@@ -159,16 +162,20 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic(table: DataFrame, model_path: str | None = None):
-    """Logistic regression on training-row standardised features (nulls as 0 with indicators)."""
-    data = _model_inputs(table)
+    """Logistic regression on training-row standardised features (nulls as 0 with indicators).
+
+    Returns the model, all rows of ``table`` with scaled features, and the names of these.
+    """
+    data = _model_inputs(table, labelled_only=False)
     cols = _input_columns()
-    train = data.where(F.col("split") == "train")
+    is_train = (F.col("split") == "train") & F.col("label").isNotNull()
+    train = data.where(is_train)
     stats = cr.fit_standardizer(train, cols)
     keep = ["transaction_id", "is_fraud", "label", "weight", "split"]
     checkpoint_dir_ready(table.sparkSession)
     scaled = cr.apply_standardizer(data, stats, cols, prefix="s_", keep=keep).checkpoint(eager=True)
     names = [f"s_{c}" for c in cols]
-    model = md.logistic(names, "label", "weight").fit(scaled.where(F.col("split") == "train"))
+    model = md.logistic(names, "label", "weight").fit(scaled.where(is_train))
     if model_path:
         model = md.save_and_reload(model, model_path)
     return model, scaled, names
@@ -178,7 +185,7 @@ def train_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpretable logistic baseline on the boosted trees' features and split."""
     table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
     model, scaled, _ = train_logistic(table)
-    return model.transform(scaled.where(F.col("split") == "test")).select(
+    return model.transform(scaled.where((F.col("split") == "test") & F.col("label").isNotNull())).select(
         "transaction_id", F.col("is_fraud").cast("int"), md.positive_probability().alias("score"))
 
 
@@ -219,11 +226,11 @@ def contributions(model, scaled: DataFrame, names: list[str]) -> DataFrame:
 
 
 def explain_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per transaction: the five main reason codes by absolute contribution, with the global rank of
+    """For every transaction: the five main reason codes by absolute contribution, with the global rank of
     each feature by mean absolute contribution."""
     table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
     model, scaled, names = train_logistic(table)
-    contrib = contributions(model, scaled.where(F.col("split") == "test"), names)
+    contrib = contributions(model, scaled, names)
     w = Window.partitionBy("transaction_id").orderBy(F.abs("contribution").desc(), F.col("feature").asc())
     top = contrib.withColumn("reason_rank", F.row_number().over(w)).where(F.col("reason_rank") <= 5)
     importance = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
@@ -234,21 +241,28 @@ def explain_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.col("importance_rank").cast("int"))
 
 
-def adverse_action_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each declined transaction (score at or above 0.7), the four most adverse reasons and a
-    response due 30 days after the decision."""
-    table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
-    model, scaled, names = train_logistic(table)
-    scored = model.transform(scaled).select("transaction_id", md.positive_probability().alias("score"))
-    declined = scored.where(F.col("score") >= 0.7)
-    contrib = contributions(model, scaled.join(declined.select("transaction_id"), "transaction_id", "left_semi"), names)
+def adverse_action_notices(log: DataFrame, contrib: DataFrame) -> DataFrame:
+    """A notice for each declined row of the score log: the four reasons that spoke most against the
+    transaction, and a response due 30 days after the decision.
+
+    ``contrib`` has the contributions of features by transaction. A decline without any still gets a notice, with null reasons.
+    """
+    declined = log.where(decision_tier(F.col("risk_score")) == "decline")
     w = Window.partitionBy("transaction_id").orderBy(F.col("contribution").desc(), F.col("feature").asc())
-    top = contrib.where(F.col("contribution") > 0).withColumn("r", F.row_number().over(w)).where(F.col("r") <= 4)
+    against = contrib.where(F.col("contribution") > 0).join(declined.select("transaction_id"), "transaction_id", "left_semi")
+    top = against.withColumn("r", F.row_number().over(w)).where(F.col("r") <= 4)
     reasons = top.groupBy("transaction_id").agg(F.array_sort(F.collect_list(F.struct("r", "feature"))).alias("_r"))
-    dates = table.select("transaction_id", "account_id", utc_date("event_time").alias("decision_date"))
-    return (declined.join(reasons, "transaction_id", "left").join(dates, "transaction_id")
-            .select("transaction_id", "account_id", "score", F.transform("_r", lambda x: x["feature"]).alias("reasons"),
-                    "decision_date", F.date_add("decision_date", 30).alias("response_due")))
+    date = utc_date("scored_at")
+    return declined.join(reasons, "transaction_id", "left").select(
+        "score_id", "transaction_id", "account_id", F.col("risk_score").alias("score"),
+        F.transform("_r", lambda x: x["feature"]).alias("reasons"), date.alias("decision_date"),
+        F.date_add(date, 30).alias("response_due"))
+
+
+def adverse_action_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverse-action notices for every declined decision of the scoring service."""
+    table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
+    return adverse_action_notices(read_table(spark, data_dir, "score_log"), contributions(*train_logistic(table)))
 
 
 def behaviour_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +286,7 @@ def similar_to_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 64-dimensional vector per account and device from random walks on the device graph."""
     from riskloom.operators.embeddings import graph_embeddings
-    _, edges = gr.device_graph(load_bronze(spark, data_dir))
-    return graph_embeddings(edges, 64)
+    return graph_embeddings(*gr.device_graph(load_bronze(spark, data_dir)), 64)
 
 
 def checkpoint_dir_ready(spark: SparkSession) -> str:

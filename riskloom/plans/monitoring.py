@@ -298,6 +298,48 @@ SELECT week_start, rows, predicted_rate, confirmed_rate, predicted_rate - confir
 FROM w"""
 
 
+def feature_leakage_audit(bronze: DataFrame, computed: dict[str, DataFrame]) -> DataFrame:
+    """How many transactions would see an account feature computed after they happened.
+
+    ``computed`` maps feature names to (account_id, at), the times of the rows that a feature is made from;
+    the latest counts. One row for each feature.
+    """
+    latest = None
+    for name, rows in computed.items():
+        one = rows.groupBy("account_id").agg(F.max("at").alias("computed_at")).select(F.lit(name).alias("feature"), "*")
+        latest = one if latest is None else latest.unionByName(one)
+    seen = bronze.select("account_id", "event_time").join(latest.dropna(subset=["computed_at"]), "account_id")
+    counts = seen.groupBy("feature").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_if(F.col("computed_at") > F.col("event_time")).alias("leaking"))
+    names = bronze.sparkSession.createDataFrame([(name,) for name in computed], "feature string")
+    every = names.join(counts, "feature", "left").fillna(0, ["rows", "leaking"])
+    return every.withColumn("leak_share", F.try_divide("leaking", "rows")).withColumn("passed", F.col("leaking") == 0)
+
+
+def feature_leakage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check before training: which account features, looked up as they stand now, would leak the future."""
+    bronze = load_bronze(spark, data_dir)
+    fraud = read_table(spark, data_dir, "fraud_labels").where("label = 1").select("transaction_id", "confirmed_at")
+    return feature_leakage_audit(bronze, {
+        "kyc": read_table(spark, data_dir, "kyc_records").select("account_id", F.col("kyc_date").cast("timestamp").alias("at")),
+        "served_score": read_table(spark, data_dir, "score_log").where("risk_score is not null").select(
+            "account_id", F.col("scored_at").alias("at")),
+        "confirmed_fraud": bronze.select("transaction_id", "account_id").join(fraud, "transaction_id").select(
+            "account_id", F.col("confirmed_at").alias("at"))})
+
+
+FEATURE_LEAKAGE_AUDIT_SQL = f"""WITH {BRONZE_SQL},
+times AS (
+  SELECT 'kyc' AS feature, account_id, CAST(kyc_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS made_at FROM kyc_records
+  UNION ALL SELECT 'served_score', account_id, scored_at FROM score_log WHERE risk_score IS NOT NULL
+  UNION ALL SELECT 'confirmed_fraud', b.account_id, l.confirmed_at FROM bronze b JOIN fraud_labels l USING (transaction_id) WHERE l.label = 1),
+latest AS (SELECT feature, account_id, max(made_at) AS computed_at FROM times WHERE made_at IS NOT NULL GROUP BY ALL),
+counts AS (SELECT feature, count(*) AS rows, count_if(computed_at > event_time)::BIGINT AS leaking FROM bronze JOIN latest USING (account_id) GROUP BY 1)
+SELECT feature, coalesce(rows, 0)::BIGINT AS rows, coalesce(leaking, 0)::BIGINT AS leaking, leaking / nullif(rows, 0) AS leak_share,
+       coalesce(leaking, 0) = 0 AS passed
+FROM (VALUES ('kyc'), ('served_score'), ('confirmed_fraud')) f(feature) LEFT JOIN counts USING (feature)"""
+
+
 def release_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest gate: may the candidate 'gbt-1.4' replace 'gbt-1.3'?"""
     since = F.col("scored_at") >= F.lit("2023-10-01").cast("timestamp")
@@ -318,8 +360,8 @@ def release_gate(labelled: DataFrame, banded: DataFrame, candidate: str = "gbt-1
     cand_ap = aps.where(F.col("model_version") == candidate).select("ap").scalar()
     base_ap = aps.where(F.col("model_version") == baseline).select("ap").scalar()
     c = conf.where(F.col("model_version") == candidate)
-    recall = c.select((F.col("tp") / (F.col("tp") + F.col("fn"))).alias("r")).scalar()
-    precision = c.select((F.col("tp") / (F.col("tp") + F.col("fp"))).alias("p")).scalar()
+    recall = c.select(F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("r")).scalar()
+    precision = c.select(F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("p")).scalar()
     fair_ok = fair.select(F.min(F.coalesce(F.col("impact_pass") & F.col("tpr_pass"), F.lit(False)).cast("double"))).scalar()
     psi_v = psis.select("psi").scalar()
     def check(name, value, limit, passed):

@@ -19,12 +19,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "riskloom", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "riskloom", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; the web UI stays off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+    """A session with the recommended settings; the web UI stays off.
+
+    The number of shuffle partitions is left alone unless ``shuffle_partitions`` is given.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

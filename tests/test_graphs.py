@@ -18,6 +18,7 @@ CASES = [
     (gp.propagate_risk_job, gp.PROPAGATE_RISK_SQL),
     (gp.snowball_from_fraud_job, gp.SNOWBALL_FROM_FRAUD_SQL),
     (gp.clustering_coefficient_job, gp.CLUSTERING_COEFFICIENT_SQL),
+    (gp.ignored_hub_devices_job, gp.IGNORED_HUB_DEVICES_SQL),
 ]
 
 
