@@ -139,7 +139,8 @@ class OpenSequences:
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, most_open: int = 1024, tasks: int = 1) -> DataFrame:
     """Adds sequence_id and offset (gapless from 0 in each sequence) to rows with a ``length``.
 
-    Pieces are dealt evenly over ``tasks`` tasks, each with its own ``most_open`` open sequences.
+    Pieces are dealt evenly over ``tasks`` tasks, each with its own ``most_open`` open sequences. A task
+    meets its pieces in an order that depends on their values alone, so a repeated task packs alike.
     An empty input gives an empty result; a length above ``capacity`` raises.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,7 +155,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, most_open: int = 1024,
             yield batch.assign(sequence_id=[(task << 40) + s for s, _ in placed], offset=[o for _, o in placed])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return pieces.repartition(tasks).mapInPandas(pack, schema)
+    dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64(*pieces.columns))
+    return dealt.mapInPandas(pack, schema)
 
 
 def pack_documents(docs: DataFrame, path: str, out_dir: str, capacity: int = 4096, end_id: int = 1,
