@@ -54,3 +54,15 @@ def test_replace_partitions_rerun_is_stable(spark, sf_dir):
     second = sorted(r[0] for r in wr.replace_partitions(batch, path, "event_date", "transaction_id")
                     .select("transaction_id").collect())
     assert first == second and len(first) == len(set(first)) == bronze.count()
+
+
+def test_replace_partitions_leaves_other_dates_alone(spark):
+    path = tempfile.mkdtemp(prefix="riskloom-replace-") + "/t"
+    wr.write_partitioned(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d1"), ("c", 1, "d2"), ("m", 1, "d3")],
+                                               "id string, v int, d string"), path, ["d"])
+    before = {f for f in os.listdir(f"{path}/d=d3")} | {f for f in os.listdir(f"{path}/d=d1")}
+    batch = spark.createDataFrame([("m", 2, "d2"), ("n", 2, None)], "id string, v int, d string")
+    for _ in range(2):
+        got = sorted((r["id"], r["v"], r["d"]) for r in wr.replace_partitions(batch, path, "d", "id").collect())
+        assert got == [("a", 1, "d1"), ("b", 1, "d1"), ("m", 2, "d2"), ("n", 2, None)]
+    assert {f for f in os.listdir(f"{path}/d=d3")} | {f for f in os.listdir(f"{path}/d=d1")} == before
