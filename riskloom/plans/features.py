@@ -10,6 +10,7 @@ from riskloom.operators import features as fe
 from riskloom.operators import identity as idn
 from riskloom.plans.common import BRONZE_SQL, SILVER_KYC_SQL, load_bronze, load_silver_kyc
 from riskloom.plans.evaluation import ACCOUNT_KYC_SQL
+from riskloom.session import work_dir
 from riskloom.sources.readers import read_kyc, read_table
 
 
@@ -183,15 +184,18 @@ FROM t LEFT JOIN h USING (transaction_id)"""
 
 
 def screen_blocklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions matching an active blocklist entry by device, IP or phone."""
-    return idn.screen_blocklist(load_bronze(spark, data_dir), read_table(spark, data_dir, "blocklist_entries"),
-                                load_silver_kyc(spark, data_dir))
+    """Transactions matching an active blocklist entry by device, IP or phone; the others are stored as clean."""
+    bronze = load_bronze(spark, data_dir)
+    hits = idn.screen_blocklist(bronze, read_table(spark, data_dir, "blocklist_entries"), load_silver_kyc(spark, data_dir))
+    return split_flagged(bronze, hits, work_dir(spark, "blocklist"))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze transactions without the ones flagged by the blocklist screen."""
-    flagged = screen_blocklist_job(spark, data_dir).select("transaction_id")
-    return load_bronze(spark, data_dir).join(flagged, "transaction_id", "left_anti")
+def split_flagged(bronze: DataFrame, hits: DataFrame, out_dir: str) -> DataFrame:
+    """Stores the hits under ``flagged`` and the transactions without one under ``clean``; returns the hits."""
+    hits.write.parquet(f"{out_dir}/flagged")
+    flagged = bronze.sparkSession.read.parquet(f"{out_dir}/flagged")
+    bronze.join(flagged, "transaction_id", "left_anti").write.parquet(f"{out_dir}/clean")
+    return flagged
 
 
 SCREEN_BLOCKLIST_SQL = f"""WITH {BRONZE_SQL},{SILVER_KYC_SQL},

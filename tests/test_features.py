@@ -79,3 +79,10 @@ def test_rule_score_decisions(spark, sf_dir):
     for r in rows:
         assert r["rules"] == sorted(r["rules"]) and r["rule_count"] == len(r["rules"])
         assert r["decision"] == ("review" if r["rules"] else "approve")
+
+
+def test_blocklist_screen_stores_the_clean_transactions(spark, tmp_path):
+    bronze = spark.createDataFrame([("t1", "a"), ("t2", "a"), ("t3", None)], "transaction_id string, account_id string")
+    hits = bronze.where("transaction_id = 't2'")
+    assert [r[0] for r in fp.split_flagged(bronze, hits, str(tmp_path)).collect()] == ["t2"]
+    assert sorted(r[0] for r in spark.read.parquet(f"{tmp_path}/clean").collect()) == ["t1", "t3"]
