@@ -3,6 +3,9 @@ fraud classifiers, anomaly scores, batch scoring and explanations."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,20 +202,33 @@ def anomaly_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.isolation_forest_scores(rows, feats, trees=100, sample_size=256, contamination=0.01, seed=42)
 
 
-def score_transactions_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every bronze transaction with a saved boosted-trees model and log features, score and version."""
-    table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
-    path = work_dir(spark, "scoring") + "/model"
-    train_boosted_trees(table, path)
-    model = PipelineModel.load(path)
+def tree_model_version(model: PipelineModel) -> str:
+    """A name made from the model's trees, so that equal models have equal versions wherever they are stored."""
+    trees = model.stages[-1].toDebugString.split("\n", 1)[1]  # the first line names the object, not its content
+    return "gbt-" + hashlib.sha256(trees.encode()).hexdigest()[:12]
+
+
+def score_transactions_batch(table: DataFrame, model_path: str, log_path: str) -> DataFrame:
+    """Scores every row of a feature table with a saved model, adds the scores to the log and returns them."""
+    model = PipelineModel.load(model_path)
     inputs = table
     for c in FRAUD_FEATURES:
         inputs = inputs.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
             c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    scored = model.transform(inputs)
-    return scored.select("transaction_id", F.struct(*FRAUD_FEATURES).alias("features"),
-                         md.positive_probability().alias("score"), F.lit(path).alias("model_version"),
-                         F.current_timestamp().alias("scored_at"))
+    run = f"run-{uuid.uuid4().hex}"
+    model.transform(inputs).select(
+        "transaction_id", F.struct(*FRAUD_FEATURES).alias("features"), md.positive_probability().alias("score"),
+        F.lit(tree_model_version(model)).alias("model_version"), F.current_timestamp().alias("scored_at"),
+        F.lit(run).alias("run_id")).write.mode("append").partitionBy("run_id").parquet(log_path)
+    return table.sparkSession.read.parquet(log_path).where(F.col("run_id") == run).drop("run_id")
+
+
+def score_transactions_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every bronze transaction with a saved boosted-trees model and log features, score and version."""
+    table = feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
+    out = work_dir(spark, "scoring")
+    train_boosted_trees(table, f"{out}/model")
+    return score_transactions_batch(table, f"{out}/model", f"{out}/score_log")
 
 
 def contributions(model, scaled: DataFrame, names: list[str]) -> DataFrame:
@@ -272,15 +288,14 @@ def behaviour_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_to_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by cosine similarity of their behaviour vector to the mean vector of accounts
-    with confirmed fraud."""
-    from riskloom.operators.embeddings import behaviour_embeddings, cosine_to_centroid
+    """The 1,000 accounts whose behaviour vectors are most similar to those of accounts with confirmed fraud."""
+    from riskloom.operators.embeddings import behaviour_embeddings, closest_to_seeds
     bronze = load_bronze(spark, data_dir)
     vecs = behaviour_embeddings(bronze, 128)
     checkpoint_dir_ready(spark)
     vecs = vecs.checkpoint(eager=True)
     seeds = bronze.where(F.col("is_fraud") == 1).select("account_id").distinct()
-    return cosine_to_centroid(vecs, seeds)
+    return closest_to_seeds(vecs, seeds)
 
 
 def graph_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,12 @@ def test_boosted_trees_quality_and_reload(spark, sf_dir):
     ap = average_precision(scored.withColumn("g", F.lit(1)).withColumnRenamed("score", "risk_score")
                            .withColumnRenamed("is_fraud", "label"), ["g"]).first()["ap"]
     assert ap >= 2 * rate
-    again = PipelineModel.load(path)
-    assert again.stages[-1].getNumTrees == model.stages[-1].getNumTrees
+    log_path = tempfile.mkdtemp(prefix="riskloom-log-") + "/log"
+    logged = mp.score_transactions_batch(table, path, log_path)
+    assert logged.count() == table.count() == spark.read.parquet(log_path).count()
+    assert [r[0] for r in logged.select("model_version").distinct().collect()] == [mp.tree_model_version(model)]
+    both = scored.join(logged.select("transaction_id", F.col("score").alias("again")), "transaction_id")
+    assert both.count() == scored.count() and both.where("abs(score - again) > 1e-9").count() == 0
 
 
 def test_anomaly_scores_shape(spark, sf_dir):
