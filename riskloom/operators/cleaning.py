@@ -38,15 +38,24 @@ def derive_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.coalesce(F.col("event_date"), utc_date("event_time")))
 
 
-def bronze_transactions(raw: DataFrame) -> DataFrame:
+BRONZE_CORE = ["transaction_id", "amount", "event_time", "event_date", "is_fraud"]
+
+
+def bronze_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Bronze transactions: one row per transaction_id, dated.
 
     The latest event_time wins (corrected re-sends arrive later); ties go to the
     larger label, then the larger amount, then the remaining columns.
+
+    ``columns`` narrows the result to the core columns and those named, so that the others are neither
+    read nor shuffled. They then don't break ties either, which matters only for rows of one
+    transaction that agree on time, label and amount and differ elsewhere.
     """
-    latest = keep_latest(reject_null_keys(raw, ["transaction_id"]), ["transaction_id"],
+    kept = [c for c in TRANSACTION_COLUMNS if columns is None or c in BRONZE_CORE or c in columns]
+    present = raw if columns is None else raw.select(*[c for c in kept if c in raw.columns])
+    latest = keep_latest(reject_null_keys(present, ["transaction_id"]), ["transaction_id"],
                          ["event_time", "is_fraud", "amount"])
-    return derive_event_date(latest).select(*TRANSACTION_COLUMNS)
+    return derive_event_date(latest).select(*kept)
 
 
 def clean_kyc_phones(kyc: DataFrame, column: str = "phone_hash") -> DataFrame:

@@ -15,8 +15,9 @@ from riskloom.sources.readers import read_kyc, read_table, read_transactions
 from riskloom.sources.schemas import KYC_COLUMNS, TRANSACTION_COLUMNS
 
 
-def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_transactions(read_transactions(spark, data_dir))
+def load_bronze(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Bronze transactions; with ``columns``, only those and the ones that every bronze row needs are read."""
+    return bronze_transactions(read_transactions(spark, data_dir), columns)
 
 
 def load_silver_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def load_silver_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_labelled_scores(spark: SparkSession, data_dir: str, with_amount: bool = False) -> DataFrame:
-    return labelled_scores(read_table(spark, data_dir, "score_log"), load_bronze(spark, data_dir), with_amount)
+    return labelled_scores(read_table(spark, data_dir, "score_log"), load_bronze(spark, data_dir, []), with_amount)
 
 
 def _order_rest(cols: list[str], first: list[str]) -> str:

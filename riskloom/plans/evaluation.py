@@ -217,7 +217,7 @@ FROM b LEFT JOIN ok ON ok.band = b.band AND ok.rn = 1"""
 
 def fairness_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweighing that makes age band and fraud label independent in training data."""
-    bronze = load_bronze(spark, data_dir).where(F.col("is_fraud").isNotNull())
+    bronze = load_bronze(spark, data_dir, ["account_id"]).where(F.col("is_fraud").isNotNull())
     kyc = account_kyc(load_silver_kyc(spark, data_dir)).select("account_id", "date_of_birth")
     banded = bronze.join(kyc, "account_id", "left").withColumn(
         "band", ev.age_band(F.col("date_of_birth"), utc_date("event_time")))

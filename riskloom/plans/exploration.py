@@ -10,7 +10,7 @@ from riskloom.plans.common import BRONZE_SQL, load_bronze
 
 def daily_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud was there each day: volume, fraud count, rate and amounts per event date."""
-    return explore.daily_fraud(load_bronze(spark, data_dir))
+    return explore.daily_fraud(load_bronze(spark, data_dir, []))
 
 
 DAILY_FRAUD_SQL = f"""WITH {BRONZE_SQL}
@@ -22,7 +22,7 @@ FROM bronze GROUP BY event_date"""
 
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall fraud balance of bronze transactions with the imbalance ratio and a severity grade."""
-    return explore.label_distribution(load_bronze(spark, data_dir))
+    return explore.label_distribution(load_bronze(spark, data_dir, []))
 
 
 LABEL_DISTRIBUTION_SQL = f"""WITH {BRONZE_SQL},
@@ -38,7 +38,7 @@ FROM a"""
 
 def weekday_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and volume by UTC day of week (1 = Sunday)."""
-    return explore.weekday_fraud(load_bronze(spark, data_dir))
+    return explore.weekday_fraud(load_bronze(spark, data_dir, []))
 
 
 WEEKDAY_FRAUD_SQL = f"""WITH {BRONZE_SQL}
@@ -49,7 +49,7 @@ FROM bronze GROUP BY 1"""
 
 def hourly_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and volume by UTC hour of day."""
-    return explore.hourly_fraud(load_bronze(spark, data_dir))
+    return explore.hourly_fraud(load_bronze(spark, data_dir, []))
 
 
 HOURLY_FRAUD_SQL = f"""WITH {BRONZE_SQL}
@@ -59,17 +59,17 @@ FROM bronze GROUP BY 1"""
 
 def amount_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of amounts: min, max, mean, median, p95, p99 and sample deviation."""
-    return explore.amount_summary(load_bronze(spark, data_dir))
+    return explore.amount_summary(load_bronze(spark, data_dir, []))
 
 
 def amount_by_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount statistics of fraudulent against legitimate transactions."""
-    return explore.amount_by_label(load_bronze(spark, data_dir))
+    return explore.amount_by_label(load_bronze(spark, data_dir, []))
 
 
 def amount_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and fraud rate in amount bands cut at 100, 500, 1000 and 5000."""
-    return explore.amount_bands(load_bronze(spark, data_dir))
+    return explore.amount_bands(load_bronze(spark, data_dir, []))
 
 
 AMOUNT_BANDS_SQL = f"""WITH {BRONZE_SQL},
@@ -85,7 +85,7 @@ FROM b GROUP BY band, band_order"""
 
 def shared_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices used by more than one account, with their transaction count and fraud rate."""
-    return explore.shared_devices(load_bronze(spark, data_dir))
+    return explore.shared_devices(load_bronze(spark, data_dir, ["account_id", "device_id"]))
 
 
 DEVICE_USAGE_SQL = f"""{BRONZE_SQL},
@@ -99,7 +99,7 @@ SELECT device_id, account_count, transaction_count, fraud_rate FROM usage WHERE
 
 def device_reuse_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread device sharing is."""
-    return explore.device_reuse_summary(load_bronze(spark, data_dir))
+    return explore.device_reuse_summary(load_bronze(spark, data_dir, ["account_id", "device_id"]))
 
 
 DEVICE_REUSE_SUMMARY_SQL = f"""WITH {DEVICE_USAGE_SQL}
@@ -111,7 +111,7 @@ FROM usage"""
 
 def top_shared_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten devices used by the most accounts."""
-    return explore.top_shared_devices(load_bronze(spark, data_dir))
+    return explore.top_shared_devices(load_bronze(spark, data_dir, ["account_id", "device_id"]))
 
 
 TOP_SHARED_DEVICES_SQL = f"""WITH {DEVICE_USAGE_SQL}
@@ -121,7 +121,7 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY account_count DESC, device_id)
 
 def merchant_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency encoding of merchants: rows per merchant and share of all rows."""
-    return explore.merchant_frequency(load_bronze(spark, data_dir))
+    return explore.merchant_frequency(load_bronze(spark, data_dir, ["merchant_id"]))
 
 
 MERCHANT_FREQUENCY_SQL = f"""WITH {BRONZE_SQL}
@@ -131,7 +131,7 @@ FROM bronze WHERE merchant_id IS NOT NULL GROUP BY merchant_id"""
 
 def subnet_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, transactions and fraud rate per /24 IPv4 subnet."""
-    return explore.subnet_clusters(load_bronze(spark, data_dir))
+    return explore.subnet_clusters(load_bronze(spark, data_dir, ["account_id", "ip_address"]))
 
 
 SUBNET_CLUSTERS_SQL = f"""WITH {BRONZE_SQL},
@@ -144,7 +144,7 @@ GROUP BY 1"""
 
 def time_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation and test periods of bronze transactions by event date."""
-    return cleaning.time_split(load_bronze(spark, data_dir)).select("transaction_id", "event_date", "split")
+    return cleaning.time_split(load_bronze(spark, data_dir, [])).select("transaction_id", "event_date", "split")
 
 
 TIME_SPLIT_SQL = f"""WITH {BRONZE_SQL}
@@ -156,7 +156,7 @@ FROM bronze"""
 
 def rolling_month_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward folds: three training months then one validation month, stepping monthly."""
-    return cleaning.rolling_month_folds(load_bronze(spark, data_dir))
+    return cleaning.rolling_month_folds(load_bronze(spark, data_dir, []))
 
 
 ROLLING_MONTH_FOLDS_SQL = f"""WITH {BRONZE_SQL},

@@ -16,7 +16,7 @@ from riskloom.sources.readers import read_kyc, read_table
 
 def rolling_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account count, sum, mean and deviation of earlier amounts over 7, 30 and 90 days."""
-    return fe.rolling_amounts(load_bronze(spark, data_dir))
+    return fe.rolling_amounts(load_bronze(spark, data_dir, ["account_id"]))
 
 
 def _rolling_cols(d: int) -> str:
@@ -35,7 +35,7 @@ GROUP BY b.transaction_id"""
 
 def velocity_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time since the last transaction, 1-hour and 24-hour counts and an amount spike flag."""
-    return fe.velocity_features(load_bronze(spark, data_dir))
+    return fe.velocity_features(load_bronze(spark, data_dir, ["account_id"]))
 
 
 VELOCITY_FEATURES_SQL = f"""WITH {BRONZE_SQL},
@@ -54,7 +54,7 @@ FROM v"""
 
 def device_reuse_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other accounts on the same device in the 7 days before each transaction."""
-    return fe.device_reuse_feature(load_bronze(spark, data_dir))
+    return fe.device_reuse_feature(load_bronze(spark, data_dir, ["account_id", "device_id"]))
 
 
 DEVICE_REUSE_FEATURE_SQL = f"""WITH {BRONZE_SQL}
@@ -66,7 +66,7 @@ GROUP BY b.transaction_id"""
 
 def merchant_target_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate of each merchant's earlier labelled transactions, as a leak-free feature."""
-    return fe.merchant_target_encoding(load_bronze(spark, data_dir))
+    return fe.merchant_target_encoding(load_bronze(spark, data_dir, ["merchant_id"]))
 
 
 MERCHANT_TARGET_ENCODING_SQL = f"""WITH {BRONZE_SQL}
@@ -91,7 +91,7 @@ GROUP BY a.login_id, a.account_id, a.device_id"""
 
 def activity_entropy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shannon entropy of each account's transaction hours and locations."""
-    return fe.activity_entropy(load_bronze(spark, data_dir))
+    return fe.activity_entropy(load_bronze(spark, data_dir, ["account_id", "geo_location"]))
 
 
 ACTIVITY_ENTROPY_SQL = f"""WITH {BRONZE_SQL},
@@ -106,7 +106,7 @@ FROM n LEFT JOIN he USING (account_id) LEFT JOIN ge USING (account_id)"""
 
 def location_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and quickly changed transaction locations per account."""
-    return fe.location_anomaly(load_bronze(spark, data_dir))
+    return fe.location_anomaly(load_bronze(spark, data_dir, ["account_id", "geo_location"]))
 
 
 LOCATION_ANOMALY_SQL = f"""WITH {BRONZE_SQL},
@@ -168,7 +168,7 @@ FROM c LEFT JOIN acct_kyc k ON k.account_id = c.account_id"""
 
 def mature_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud, legitimate or unknown by confirmations within 30 days, as of 2024-01-01."""
-    return idn.mature_labels(load_bronze(spark, data_dir), read_table(spark, data_dir, "fraud_labels"),
+    return idn.mature_labels(load_bronze(spark, data_dir, []), read_table(spark, data_dir, "fraud_labels"),
                              "2024-01-01 00:00:00", 30)
 
 
@@ -218,7 +218,7 @@ SELECT transaction_id, account_id, list_sort(list(DISTINCT hit)) AS hits FROM hi
 
 def cold_start_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend of new accounts against limits of 1,000 (days 1-6) and 5,000 (days 7-29)."""
-    return idn.cold_start_limits(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
+    return idn.cold_start_limits(load_bronze(spark, data_dir, ["account_id"]), read_kyc(spark, data_dir))
 
 
 COLD_START_LIMITS_SQL = f"""WITH {BRONZE_SQL},
@@ -288,7 +288,7 @@ GROUP BY 1, 2 HAVING count(*) >= 3"""
 
 def rule_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback rules when the model is unavailable: crowded device, velocity spike, fast location change."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id", "geo_location"])
     return rule_score(fe.device_reuse_feature(bronze), fe.velocity_features(bronze), fe.location_anomaly(bronze))
 
 

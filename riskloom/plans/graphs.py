@@ -14,7 +14,7 @@ from riskloom.sources.readers import read_table
 
 def identity_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct account-to-device and account-to-IP edges with their transaction counts."""
-    return gr.identity_graph(load_bronze(spark, data_dir))
+    return gr.identity_graph(load_bronze(spark, data_dir, ["account_id", "device_id", "ip_address"]))
 
 
 IDENTITY_GRAPH_SQL = f"""WITH {BRONZE_SQL},
@@ -35,7 +35,7 @@ comp AS (SELECT v.vertex, v.kind, min(r.w) AS component FROM vertices v JOIN rea
 
 
 def _components(spark: SparkSession, data_dir: str):
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     vertices, edges = gr.device_graph(bronze)
     return bronze, vertices, edges, gr.connected_components(vertices, edges)
 
@@ -97,7 +97,7 @@ SELECT band, fraud_txns, fraud_amount, fraud_txns / nullif(sum(fraud_txns) OVER
 
 def graph_degrees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree of every vertex and the degree distribution per kind."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     vertices, edges = gr.device_graph(bronze)
     return gr.degrees(vertices, edges)
 
@@ -125,7 +125,7 @@ LEFT JOIN deg da ON da.vertex = 'acct:' || b.account_id LEFT JOIN deg dd ON dd.v
 
 def device_account_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per device and account for the 20 most shared devices."""
-    return gr.device_account_matrix(load_bronze(spark, data_dir))
+    return gr.device_account_matrix(load_bronze(spark, data_dir, ["account_id", "device_id"]))
 
 
 DEVICE_ACCOUNT_MATRIX_SQL = f"""WITH {BRONZE_SQL},
@@ -137,7 +137,7 @@ GROUP BY 1, 2"""
 
 def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of accounts and devices, 10 rounds at damping 0.85."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     vertices, edges = gr.device_graph(bronze)
     return gr.pagerank(vertices, edges)
 
@@ -163,7 +163,7 @@ def fraud_seeds(bronze: DataFrame) -> DataFrame:
 
 def propagate_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud risk spread from known fraudulent accounts through shared devices, five steps."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     vertices, edges = gr.device_graph(bronze)
     return gr.propagate_risk(vertices, edges, fraud_seeds(bronze))
 
@@ -185,7 +185,7 @@ PROPAGATE_RISK_SQL = _propagate_sql()
 
 def snowball_from_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices within two hops of accounts with chargeback-confirmed fraud."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     labels = read_table(spark, data_dir, "fraud_labels").where((F.col("label") == 1) & (F.col("source") == "chargeback"))
     seeds = bronze.join(labels.select("transaction_id"), "transaction_id", "left_semi").select(
         gr.account_vertex().alias("vertex")).distinct()
@@ -208,7 +208,7 @@ def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     devices and their account counts are written as a JSON report."""
     from riskloom.session import work_dir
     from riskloom.sources.writers import write_report
-    coefficients, hubs = gr.clustering_coefficient(load_bronze(spark, data_dir))
+    coefficients, hubs = gr.clustering_coefficient(load_bronze(spark, data_dir, ["account_id", "device_id"]))
     write_report(hubs, work_dir(spark, "clustering") + "/ignored_hubs")
     return coefficients
 
@@ -216,7 +216,7 @@ def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_hub_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub devices that the clustering coefficient leaves out, with their account counts."""
     path = work_dir(spark, "hub-devices")
-    gr.hub_devices(load_bronze(spark, data_dir)).write.parquet(path)
+    gr.hub_devices(load_bronze(spark, data_dir, ["account_id", "device_id"])).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -251,20 +251,20 @@ FROM d"""
 
 def sample_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded-size sample of bronze transactions (about 100,000 rows) for exploration."""
-    return cl.sample_to_size(load_bronze(spark, data_dir), "transaction_id", 100_000, 42).select(
+    return cl.sample_to_size(load_bronze(spark, data_dir, ["account_id"]), "transaction_id", 100_000, 42).select(
         "transaction_id", "account_id", "amount", "is_fraud")
 
 
 def stratified_fraud_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fraud row and a tenth of legitimate rows, by a seeded key hash."""
-    return cl.stratified_fraud_sample(load_bronze(spark, data_dir)).select("transaction_id", "is_fraud", "amount")
+    return cl.stratified_fraud_sample(load_bronze(spark, data_dir, [])).select("transaction_id", "is_fraud", "amount")
 
 
 def holdout_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of accounts held out whole from training."""
-    return cl.holdout_flag(load_bronze(spark, data_dir)).select("transaction_id", "account_id", "holdout")
+    return cl.holdout_flag(load_bronze(spark, data_dir, ["account_id"])).select("transaction_id", "account_id", "holdout")
 
 
 def downsample_negatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All positives and about ten negatives per positive."""
-    return cl.downsample_negatives(load_bronze(spark, data_dir)).select("transaction_id", "is_fraud")
+    return cl.downsample_negatives(load_bronze(spark, data_dir, [])).select("transaction_id", "is_fraud")

@@ -194,7 +194,7 @@ def train_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of every transaction from amount, hour and behaviour features."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, ["account_id", "device_id"])
     rows = (bronze.select("transaction_id", "amount", F.hour("event_time").alias("hour"))
             .join(fe.velocity_features(bronze).drop("spike"), "transaction_id")
             .join(fe.device_reuse_feature(bronze), "transaction_id"))
@@ -301,7 +301,7 @@ def similar_to_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 64-dimensional vector per account and device from random walks on the device graph."""
     from riskloom.operators.embeddings import graph_embeddings
-    return graph_embeddings(*gr.device_graph(load_bronze(spark, data_dir)), 64)
+    return graph_embeddings(*gr.device_graph(load_bronze(spark, data_dir, ["account_id", "device_id"])), 64)
 
 
 def checkpoint_dir_ready(spark: SparkSession) -> str:

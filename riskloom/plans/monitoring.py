@@ -102,7 +102,7 @@ FROM p GROUP BY source"""
 
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights of the training period: positives weigh negatives over positives."""
-    train = time_split(load_bronze(spark, data_dir)).where(F.col("split") == "train")
+    train = time_split(load_bronze(spark, data_dir, [])).where(F.col("split") == "train")
     return sc.class_weights(train)
 
 
@@ -226,7 +226,7 @@ SELECT expected_rows, actual_rows, psi, psi > 0.2 AS alert FROM psi_out"""
 
 def ks_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kolmogorov-Smirnov test of amounts: January-June against October-December."""
-    bronze = load_bronze(spark, data_dir)
+    bronze = load_bronze(spark, data_dir, [])
     d = F.col("event_date")
     side = (F.when(d.between(F.lit("2023-01-01").cast("date"), F.lit("2023-06-30").cast("date")), "expected")
             .when(d.between(F.lit("2023-10-01").cast("date"), F.lit("2023-12-31").cast("date")), "actual"))
@@ -282,7 +282,7 @@ def retrain_triggers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against confirmed fraud rate per week, with a 14-day label delay."""
-    return mon.shadow_comparison(first_scorings(_log(spark, data_dir)), load_bronze(spark, data_dir),
+    return mon.shadow_comparison(first_scorings(_log(spark, data_dir)), load_bronze(spark, data_dir, []),
                                  read_table(spark, data_dir, "fraud_labels"))
 
 

@@ -38,3 +38,10 @@ def test_amount_summary_percentiles_are_data_values_within_rank_error(spark, sf_
         target = p * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n
     assert row["min_amount"] == amounts[0] and row["max_amount"] == amounts[-1]
+
+
+def test_daily_report_reads_only_the_columns_it_needs(spark, sf_dir, capsys):
+    ex.daily_fraud_job(spark, sf_dir).explain("formatted")
+    read = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert len(read) == 1
+    assert read[0].count(":") - 1 == 5, read  # name:type for each column, and one colon after the label
