@@ -116,9 +116,10 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...] = DEFAULT_RULES) -
     needs = [(r.kind, k, gram, len(grams)) for r in rules
              for k, grams in enumerate(sorted(trigram_query(r.pattern), key=sorted)) for gram in sorted(grams)]
     grams = sorted({gram for _, _, gram, _ in needs})
-    text = F.lower(F.col("text"))
-    there = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(g)), F.lit(k)) for k, g in enumerate(grams)]))
-    postings = docs.select("doc_id", F.explode(there).alias("gram")).distinct()
+    # A step of its own, because the explode below would lower-case a text once for every trigram.
+    lowered = docs.select("doc_id", F.lower("text").alias("text"))
+    there = F.array_compact(F.array(*[F.when(F.contains("text", F.lit(g)), F.lit(k)) for k, g in enumerate(grams)]))
+    postings = lowered.select("doc_id", F.explode(there).alias("gram")).distinct()
     # The rules' queries by trigram, as constants: their number is that of the rules' trigrams.
     asked = F.array(*[F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(k).alias("choice"), F.lit(n).alias("needed"))
                                 for kind, k, gram, n in needs if gram == g]) for g in grams])
