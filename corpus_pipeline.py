@@ -5,7 +5,7 @@ Each stage takes the documents that the one before it kept and returns what it k
 1. quality: documents that the compression classifier takes for bad are left out;
 2. near duplicates: one document of each group stays;
 3. secrets: credentials in texts are replaced by marks;
-4. mix: documents are selected so that domains, languages and sources reach their weights;
+4. mix: documents are repeated so that domains, languages and sources come near their weights; none is left out;
 5. packing: the texts are tokenised and packed into sequences of at most 4,096 tokens.
 
 ``run`` writes every stage's result as Parquet and gives it to the next one. Empty tables pass
@@ -41,9 +41,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Nine tenths of the words there are, each document at most once, as near to the weights as that allows."""
+    """All documents at least once; groups below their weight are repeated, up to four times in all."""
     mixed = mixing.mix_sources(docs, mixing.document_levels(), mixing.word_count(), mixing.DOCUMENT_WEIGHTS,
-                               work_dir(spark, "mixing"), budget_share=0.9, most_epochs=1)
+                               work_dir(spark, "mixing"), most_epochs=4, keep_all=True)
     return mixed.select(*docs.columns)
 
 

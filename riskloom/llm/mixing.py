@@ -60,6 +60,24 @@ def leaf_budgets(supply: Mapping[tuple, float], weights: Mapping[tuple, float],
     return descend((), budget) if supply else {}
 
 
+def whole_budget(tokens: Mapping[tuple, float], weights: Mapping[tuple, float], most_epochs: int) -> float:
+    """The smallest budget from which every leaf gets all its ``tokens`` at least once.
+
+    Leaves can take up to ``most_epochs`` times their tokens. Nothing is asked for groups of weight 0.
+    """
+    depth = len(next(iter(tokens), ()))
+    needs = {leaf: (float(n), float(n * most_epochs)) for leaf, n in tokens.items()}  # least and most by group
+    for above in range(depth - 1, -1, -1):
+        groups: dict[tuple, list] = {}
+        for path, (least, most) in needs.items():
+            groups.setdefault(path[:above], []).append((weights.get(path, 1.0), least, most))
+        needs = {}
+        for group, members in groups.items():
+            level = max((least / w for w, least, _ in members if w > 0), default=0.0)
+            needs[group] = sum(min(most, level * w) for w, _, most in members), sum(most for *_, most in members)
+    return needs[()][0] if needs else 0.0
+
+
 def _order(key: str, epoch: Column, seed: int) -> Column:
     """Place of a row in an epoch's order: a whole number below 2^63."""
     return F.shiftrightunsigned(F.xxhash64(F.col(key), epoch.cast("int"), F.lit(seed)), 1)
@@ -85,12 +103,13 @@ def _last_places(counted: DataFrame, plan: DataFrame, seed: int) -> dict[tuple,
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, weights: Mapping[tuple, float],
                 out_dir: str, key: str = "doc_id", budget: int | None = None, budget_share: float = 1.0,
-                most_epochs: int = 4, seed: int = 1) -> DataFrame:
+                most_epochs: int = 4, seed: int = 1, keep_all: bool = False) -> DataFrame:
     """Selected rows of ``docs`` with ``epoch`` (from 0) and ``n_tokens``; existing columns of these names are replaced.
 
     ``levels`` gives the tree's groups from the top, by name; nulls form groups of their own. ``budget`` is in
     tokens, by default ``budget_share`` of all there are; no document is used in more than ``most_epochs``
-    epochs. A leaf stops with the document that reaches its budget. Rows with equal ``key`` are selected
+    epochs. With ``keep_all`` the budget is raised, where needed, until every leaf of positive weight gets at
+    least one whole epoch, so weights are reached by repeating documents and not by leaving some out. A leaf stops with the document that reaches its budget. Rows with equal ``key`` are selected
     together; rows without tokens come with the place they have. An empty table gives an empty result.
 
     Token counts are written once under ``out_dir`` (a new folder); texts are never shuffled. The driver
@@ -108,7 +127,10 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     have = {tuple(r["leaf"]): r["n"] or 0 for r in totals}
     rows = {tuple(r["leaf"]): r["rows"] for r in totals}
     names = {marked: tuple(v[1:] if v else None for v in marked) for marked in have}
-    amount = min(budget if budget is not None else budget_share * sum(have.values()), most_epochs * sum(have.values()))
+    amount = budget if budget is not None else budget_share * sum(have.values())
+    if keep_all:
+        amount = max(amount, whole_budget({names[m]: n for m, n in have.items()}, weights, most_epochs))
+    amount = min(amount, most_epochs * sum(have.values()))
     given = leaf_budgets({names[m]: float(n * most_epochs) for m, n in have.items()}, weights, amount)
 
     whole = {m: round(given[names[m]]) // n if n else most_epochs for m, n in have.items()}

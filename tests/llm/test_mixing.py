@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.mixing import document_levels, leaf_budgets, mix_sources, share_out, word_count
+from riskloom.llm.mixing import document_levels, leaf_budgets, mix_sources, share_out, whole_budget, word_count
 from tests.llm.rows import documents, no_documents
 
 
@@ -19,6 +19,23 @@ def test_siblings_fill_a_shortage_before_other_branches():
     assert short == {("x", "p"): 10, ("x", "q"): 20, ("y", "p"): 65, ("y", "q"): 65}
 
 
+def test_whole_budget_is_the_smallest_that_leaves_nothing_out():
+    tokens = {("x", "p"): 10, ("x", "q"): 100, ("y", "p"): 300, ("y", "q"): 7, ("z", "p"): 0}
+    weights = {("x",): 2.0, ("y", "q"): 3.0}
+    budget = whole_budget(tokens, weights, 4)
+    most = {leaf: 4.0 * n for leaf, n in tokens.items()}
+    assert all(got >= tokens[leaf] - 1e-6 for leaf, got in leaf_budgets(most, weights, budget).items())
+    assert any(got < tokens[leaf] - 0.1 for leaf, got in leaf_budgets(most, weights, budget - 1).items())
+    assert whole_budget({}, {}, 4) == 0
+
+
+def test_all_documents_stay_and_small_groups_are_repeated(spark, tmp_path):
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 700, "big").otherwise("small").alias("g"))
+    got = mix_sources(rows, {"g": F.col("g")}, F.lit(3), {}, str(tmp_path / "a"), keep_all=True).cache()
+    assert got.select("doc_id").distinct().count() == 1000
+    assert {r["g"]: r["count"] for r in got.groupBy("g").count().collect()} == {"big": 700, "small": 700}
+
+
 def test_epochs_and_budgets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("riskloom.llm.mixing.ROWS_PER_BUCKET", 50)  # several ranges in a leaf
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 900, "big").otherwise("small").alias("g"),
