@@ -70,15 +70,19 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
         return b"".join(blocks)[:size] or b"\n" * 8
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, slightly regularised so that separable labels converge."""
-    scale = float(np.std(x)) or 1.0
+def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Slope and intercept by Newton's method, slightly regularised so that separable labels converge.
+
+    Only the ratios of the weights count, so the regularisation is the same for any table size.
+    """
+    weight = weight / weight.mean()
+    scale = float(np.sqrt(np.average((x - np.average(x, weights=weight)) ** 2, weights=weight))) or 1.0
     features = np.column_stack([x / scale, np.ones_like(x)])
     w, ridge = np.zeros(2), np.diag([1e-2, 1e-2])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
-        gradient = features.T @ (y - p) - ridge @ w
-        w = w + np.linalg.solve(features.T @ (features * (p * (1 - p))[:, None]) + ridge, gradient)
+        gradient = features.T @ (weight * (y - p)) - ridge @ w
+        w = w + np.linalg.solve(features.T @ (features * (weight * p * (1 - p))[:, None]) + ridge, gradient)
         if np.abs(gradient).max() < 1e-8:
             break
     return float(w[0] / scale), float(w[1])
@@ -90,15 +94,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2000,
 
     About ``texts_per_class`` texts of each class, drawn by a hash of their doc_id, build the
     dictionaries, and as many others fit the calibration; of a text, up to 16 blocks spread over its
-    whole length reach the driver, so what the driver holds is bounded by the parameter. Rows with a
+    whole length reach the driver, so what the driver holds is bounded by the parameter. The calibration
+    weights each text by how many of its class it stands for, so scores follow the table's own share of
+    good texts whatever share of each class is drawn. Rows with a
     null text or label are left out. With a class missing, every score is the share of the other.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) / 1_000_000.0
+    shares = {quality: min(0.5, texts_per_class / n) for quality, n in counts.items()}
     share = F.lit(0.0)
-    for quality, n in counts.items():
-        share = F.when(F.col("quality") == quality, min(0.5, texts_per_class / n)).otherwise(share)
+    for quality, of_class in shares.items():
+        share = F.when(F.col("quality") == quality, of_class).otherwise(share)
     part = F.when(draw < share, "dictionary").when(draw >= 1 - share, "calibration")
     drawn = known.withColumn("part", part).where("part is not null")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(
@@ -121,7 +128,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2000,
         return QualityModel(good, bad, 0.0, evidence, 0.0, float(odds))
     size, gain, y = (np.array([r[c] for r in found], float) for c in ("size", "gain", "quality"))
     usual = float(np.sum(gain[y == 1]) / max(np.sum(size[y == 1]), 1))
-    slope, intercept = _fit_logistic((gain + evidence * usual) / (size + evidence), y)
+    stands_for = np.array([1 / shares[r["quality"]] for r in found])
+    slope, intercept = _fit_logistic((gain + evidence * usual) / (size + evidence), y, stands_for)
     return QualityModel(good, bad, usual, evidence, slope, intercept)
 
 

@@ -29,3 +29,12 @@ def test_odd_rows_and_missing_classes(spark):
     assert fit_quality(no_documents(spark), labels).slope == 0
     scores = {r["doc_id"]: r["score"] for r in score_quality(docs, model).collect()}
     assert scores[0] == scores[1]  # a null text is an empty one
+
+
+def test_scores_do_not_depend_on_the_share_of_texts_drawn(spark):
+    # Labels that say nothing about the texts: every score should be near the share of good ones, 6 in 7.
+    docs = spark.range(2800).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 20), k -> hex(xxhash64(id, k)))) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 7 > 0 as int) as quality")
+    for texts_per_class in (2000, 200):
+        scored = score_quality(docs, fit_quality(docs, labels, texts_per_class))
+        assert abs(scored.agg(F.avg("score")).first()[0] - 6 / 7) < 0.05, texts_per_class
