@@ -2,7 +2,8 @@
 
 Simple rules look at a text and vote that it is good or bad, or abstain. No rule decides alone:
 expectation-maximisation estimates from the votes on the whole table how far each rule can be
-trusted, and a text is kept when its votes make it more likely good than bad.
+trusted, and a text is kept when its votes make it more likely good than bad. A rule that misfires, say on a
+language it was not written for, shows by bad votes that other rules confirm no more often than by chance.
 
 Text statistics and votes are Spark SQL functions. The estimation needs only how often each
 combination of votes occurs, at most three to the power of the number of rules.
@@ -20,7 +21,8 @@ from riskloom.sources.readers import read_table
 
 WHITE = r"[\x20\x09-\x0D]+"
 GOOD, BAD, ABSTAIN = 1, 0, -1
-MOST_WRONG = 0.002  # rules are written so that they call at most this share of good texts bad
+FEW_WRONG = 0.002  # share of good texts that a rule may call bad while other rules confirm its bad votes
+CONFIRMED = 0.25  # how far from chance to certainty other rules must confirm bad votes for all of them to be right
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -93,15 +95,37 @@ def _posterior(votes: tuple[int, ...], share: float, trust: Trust) -> float:
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
+def wrong_bad_votes(counts: dict[tuple[int, ...], int]) -> list[float]:
+    """For each rule, the most that its bad votes may be wrong, as a share of good texts.
+
+    Texts that a rule calls bad are compared with all others by how often another rule calls them bad.
+    Without a difference all bad votes count as wrong, from ``CONFIRMED`` on none do, and in between a part.
+    The first few votes count as confirmed, so a rule is trusted until there is evidence; so is a rule without others.
+    """
+    total, rules = sum(counts.values()), len(next(iter(counts), ()))
+    found = []
+    for k in range(rules):
+        called = {True: 0, False: 0}  # texts by whether the rule calls them bad
+        shared = {True: 0, False: 0}  # those of them that another rule calls bad
+        for votes, n in counts.items():
+            called[votes[k] == BAD] += n
+            shared[votes[k] == BAD] += n * (BAD in votes[:k] + votes[k + 1:])
+        confirmed, chance = (shared[True] + 5) / (called[True] + 5), shared[False] / (called[False] + 1)
+        wrong = 1 - (confirmed - chance) / (1 - chance) / CONFIRMED if rules > 1 else 0.0
+        found.append(max(FEW_WRONG, min(1.0, wrong) * called[True] / (total + 1)))
+    return found
+
+
 def estimate_trust(counts: dict[tuple[int, ...], int], rounds: int = 500) -> tuple[float, Trust]:
     """Share of good texts, and for each rule how often good and bad texts get each of its votes.
 
     ``counts`` has the number of texts by combination of votes. Later estimates maximise the likelihood of
-    the votes that were cast. A good vote never counts against a text, a bad vote is taken to be wrong on
-    at most ``MOST_WRONG`` of good texts, and every estimate keeps away from 0 and 1.
+    the votes that were cast. A good vote never counts against a text and a bad vote never for it, bad votes are
+    wrong no more often than ``wrong_bad_votes`` finds, and every estimate keeps away from 0 and 1.
     """
-    start = {GOOD: (0.9, 0.6), BAD: (MOST_WRONG, 0.2)}
-    share, trust = 0.8, [start] * len(next(iter(counts), ()))
+    most_wrong = wrong_bad_votes(counts)
+    starts = [{GOOD: (0.9, 0.6), BAD: (wrong, max(0.2, wrong))} for wrong in most_wrong]
+    share, trust = 0.8, starts
     total = sum(counts.values())
     for _ in range(rounds):
         good = {votes: _posterior(votes, share, trust) for votes in counts}
@@ -110,14 +134,14 @@ def estimate_trust(counts: dict[tuple[int, ...], int], rounds: int = 500) -> tup
         trust = []
         for k in range(len(next(iter(counts), ()))):
             of_rule = {}
-            for vote, (prior_good, prior_bad) in start.items():
+            for vote, (prior_good, prior_bad) in starts[k].items():
                 of_good = sum(n * good[v] for v, n in counts.items() if v[k] == vote)
                 of_bad = sum(n * (1 - good[v]) for v, n in counts.items() if v[k] == vote)
                 if_good, if_bad = (of_good + prior_good) / (n_good + 1), (of_bad + prior_bad) / (total - n_good + 1)
                 if vote == GOOD:
                     of_rule[vote] = if_good, min(if_good, if_bad)
                 else:
-                    of_rule[vote] = min(if_good, MOST_WRONG), max(if_bad, MOST_WRONG)
+                    of_rule[vote] = min(if_good, most_wrong[k]), max(if_bad, most_wrong[k])
             trust.append(of_rule)
         moved, share = abs(new_share - share), new_share
         if moved < 1e-9:

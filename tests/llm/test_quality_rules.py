@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from riskloom.llm.quality_rules import BAD, GOOD, estimate_trust, judge, text_statistics
+from riskloom.llm.quality_rules import BAD, GOOD, default_votes, estimate_trust, judge, text_statistics
 from tests.llm.rows import TEXTS, documents, no_documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -40,3 +40,14 @@ def test_trust_follows_agreement():
     share, trust = estimate_trust(counts)
     assert 0.85 < share < 0.95
     assert trust[0][BAD][1] > 0.9 > trust[2][BAD][1]
+
+
+def test_a_rule_that_misfires_on_a_clean_source_loses_its_say(spark):
+    # (texts, symbols, repeated words, characters) of 100 words: plain ones, a third without spaces between words, and junk.
+    kinds = [(5700, 0, 0, 500), (3300, 0, 0, 3000), (400, 100, 0, 500), (350, 100, 60, 500), (30, 500, 60, 3000)]
+    rows = [(k, 100, chars, symbols, 0, 100, 5, 0, repeats) for k, (n, symbols, repeats, chars) in enumerate(kinds) for _ in range(n)]
+    statistics = spark.createDataFrame(rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_upper long, "
+                                             "n_plain_words long, n_lines long, n_dup_lines long, n_repeat_words long")
+    assert default_votes().keys() >= {"word_length", "symbols", "repeats"}
+    kept = {r["doc_id"]: r["p_good"] >= 0.5 for r in judge(statistics).select("doc_id", "p_good").distinct().collect()}
+    assert kept == {0: True, 1: True, 2: False, 3: False, 4: False}
