@@ -214,5 +214,6 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 1024, keep_steps: bool
 
 
 def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count of every document, which ones exceed a 1,024-token window, and where to cut them."""
-    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    """Token count of every document, which ones exceed a 1,024-token window, where to cut them, and the
+    stored prefix counts, from which ``longest_fit`` finds the cut for any other window."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), keep_steps=True)

@@ -1,9 +1,10 @@
+import os
 import random
 
 import numpy as np
 import pytest
 
-from riskloom.llm.token_counts import PrefixCounter, count_tokens, longest_fit, tokens_before
+from riskloom.llm.token_counts import PrefixCounter, count_tokens, longest_fit, token_counts_job, tokens_before
 from riskloom.llm.tokenizer_files import load_tokenizer, tokenizer_path
 from tests.llm.rows import documents, no_documents
 
@@ -49,3 +50,9 @@ def test_documents(spark, definition):
         assert got[r["doc_id"]]["over_limit"] == (n > 100)
     assert count_tokens(docs, PATH).count() == docs.count()
     assert count_tokens(no_documents(spark), PATH, keep_steps=True).collect() == []
+
+
+def test_the_job_answers_for_any_window(spark, data_root):
+    row = token_counts_job(spark, os.path.join(data_root, "sf0.001")).where("n_tokens > 100").first()
+    assert tokens_before(row["steps"], len(row["steps"])) == row["n_tokens"]
+    assert tokens_before(row["steps"], longest_fit(row["steps"], 50)) <= 50 < tokens_before(row["steps"], longest_fit(row["steps"], 50) + 1)
