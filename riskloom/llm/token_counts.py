@@ -53,22 +53,17 @@ class PrefixCounter:
         self.tokenizer = load_tokenizer(definition)
         self.model = self.tokenizer.model
         self.vocabulary = frozenset(self.tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
         self.special = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.alphabet = _byte_alphabet()
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows = _Memory(self._may_follow)
         self.pieces = _Memory(self._piece)
         self.words = _Memory(self._unit)
         self.spaced = _Memory(lambda unit: self._unit(" " + unit))
 
     def _may_follow(self, pair: tuple[str, str]) -> bool:
         """Whether the tokenizer leaves the two entries of a pair apart; the left one may be missing."""
-        if len(self.follows) > 4 * REMEMBERED_UNITS:
-            self.follows.clear()
-        got = tuple(t.value for t in self.model.tokenize("".join(pair)))
-        self.follows[pair] = known = got == (pair if pair[0] else pair[1:])
-        return known
+        return tuple(t.value for t in self.model.tokenize("".join(pair))) == (pair if pair[0] else pair[1:])
 
     def _piece(self, text: str) -> tuple[int, ...]:
         """Token count of each prefix, by code point, of a piece that the split rule keeps whole."""
@@ -78,16 +73,17 @@ class PrefixCounter:
             parts = ["".join([self.alphabet[b] for b in c.encode()]) for c in text]
             s, ends = "".join(parts), accumulate(map(len, parts))
         vocabulary, follows = self.vocabulary, self.follows
-        counts, last = [0], [""]
+        counts, last, start = [0], [""], 0
         for end in range(1, len(s) + 1):
-            for start in range(end - self.longest if end > self.longest else 0, end):
-                token = s[start:end]
-                if token in vocabulary:
-                    pair = last[start], token
-                    if follows[pair] if pair in follows else self._may_follow(pair):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
-                        break
+            # Exactly one entry fits. The likeliest ones come first: the latest entry grown by this
+            # character, then the character alone, then longer and longer ones.
+            token = s[start:end]
+            if token not in vocabulary or not follows[last[start], token]:
+                start = end - 1
+                while (token := s[start:end]) not in vocabulary or not follows[last[start], token]:
+                    start -= 1
+            counts.append(counts[start] + 1)
+            last.append(token)
         if text in ("'re", "'ve", "'ll"):
             counts[2] = 2  # an apostrophe and one letter are no contraction yet
         return tuple(counts[1:] if ends is None else [counts[end] for end in ends])
