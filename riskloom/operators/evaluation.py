@@ -386,3 +386,23 @@ def focal_weights(labelled: DataFrame, gamma: float = 2.0) -> DataFrame:
     """weight = (1 - p_true) ^ gamma, where p_true is the served probability of the true class."""
     p_true = F.when(F.col("label") == 1, F.col("risk_score")).otherwise(1 - F.col("risk_score"))
     return labelled.select("transaction_id", F.col("label").cast("int"), F.pow(1 - p_true, gamma).alias("weight"))
+
+
+def missed_fraud_segments(labelled: DataFrame, attributes: list[str], threshold: float = 0.5) -> DataFrame:
+    """Missed fraud and its losses for every combination of values of every non-empty subset of ``attributes``.
+
+    ``labelled`` has label, risk_score, amount and the attributes. ``attributes`` in the result names the subset, and columns outside it
+    are null; a null value within it is a value of its own. Segments without missed fraud are left out. Rows are summed by all
+    attributes first, so only these sums are multiplied by the number of subsets.
+    """
+    fraud = F.col("label") == 1
+    missed = fraud & (F.col("risk_score") < threshold)
+    finest = labelled.groupBy(*attributes).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("frauds"), F.count_if(missed).alias("missed"),
+        F.sum(F.when(missed, F.col("amount")).otherwise(0.0)).alias("missed_amount"))
+    sums = finest.cube(*attributes).agg(F.grouping_id().alias("_outside"), *[
+        F.sum(c).alias(c) for c in ("rows", "frauds", "missed", "missed_amount")])
+    bits = [F.when(F.col("_outside").bitwiseAND(1 << k) == 0, name) for k, name in enumerate(reversed(attributes))]
+    return sums.where((F.col("_outside") < (1 << len(attributes)) - 1) & (F.col("missed") > 0)).select(
+        F.concat_ws(",", *reversed(bits)).alias("attributes"), *attributes, "rows", "frauds", "missed", "missed_amount",
+        safe_ratio(F.col("missed"), F.col("frauds")).alias("miss_rate"))

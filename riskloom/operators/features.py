@@ -128,6 +128,39 @@ def merchant_target_encoding(bronze: DataFrame) -> DataFrame:
                     safe_ratio(F.col("f"), F.col("n")).alias("merchant_fraud_rate")))
 
 
+def fraud_known_from(bronze: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """(transaction_id, known_from): when each transaction with a confirmation of fraud was first known to be one.
+
+    Later confirmations, also to the contrary, change nothing.
+    """
+    first = confirmations.where(F.col("label") == 1).groupBy("transaction_id").agg(F.min("confirmed_at").alias("known_from"))
+    return first.join(bronze.select("transaction_id"), "transaction_id", "left_semi")
+
+
+def confirmed_fraud_history(bronze: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Per transaction: earlier transactions of its merchant, its device and its account, and those of them that were
+    confirmed as fraud by then. The label in ``bronze`` is not used.
+
+    A transaction has two clocks: it is seen from its event on, and known as fraud from its first confirmation on, but not
+    before it happened. Each clock gives events for the running counts of ``count_before``, so busy merchants and
+    shared devices are spread over many tasks. A null id has no history.
+    """
+    rows = bronze.select("transaction_id", "merchant_id", "device_id", "account_id", "event_time").join(
+        fraud_known_from(bronze, confirmations), "transaction_id", "left")
+    result = bronze.select("transaction_id")
+    for name in ("merchant", "device", "account"):
+        key = f"{name}_id"
+        keyed = rows.where(F.col(key).isNotNull())
+        seen = keyed.select(key, micros("event_time").alias("ts"), F.lit(1).alias("txns"), F.lit(0).alias("fraud"))
+        known = keyed.where("known_from is not null").select(
+            key, micros(F.greatest("event_time", "known_from")).alias("ts"), F.lit(0).alias("txns"), F.lit(1).alias("fraud"))
+        counts = count_before(seen.unionByName(known), keyed.select(key, micros("event_time").alias("ts"), F.col(
+            "transaction_id").alias("qid")), key, ["txns", "fraud"])
+        result = result.join(counts.select(F.col("qid").alias("transaction_id"), F.col("txns").alias(f"{name}_txns"),
+                                           F.col("fraud").alias(f"{name}_fraud")), "transaction_id", "left")
+    return result.select("transaction_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in result.columns[1:]])
+
+
 def login_features(logins: DataFrame) -> DataFrame:
     """Per login: the account's logins in the previous 24 hours, failures in the previous hour and
     whether the device is new to the account."""

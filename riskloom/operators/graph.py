@@ -281,3 +281,76 @@ def attach_graph_features(bronze: DataFrame, components: DataFrame, degree_table
 
 def account_fraud_rate(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("account_id").agg(mean_of_flag("is_fraud").alias("x"))
+
+
+def neighbour_features(bronze: DataFrame, hub_limit: int = 50) -> DataFrame:
+    """Mean fraud rate of the accounts one and two device-hops away from each account.
+
+    One row per account: account_id, x (its own rate), and count and mean x of the accounts that share a device with it
+    (hop1) and of those that share one with these but not with it (hop2). Nothing is left out, also not behind devices
+    that a large part of all accounts use.
+
+    Accounts behind a device with more than ``hub_limit`` accounts (a hub) are never paired. What an account reaches through
+    hubs depends only on which hubs it uses itself and which the accounts use that it shares a small device with. Accounts alike in
+    both form a class; classes are counted and summed once and compared with each other. Only links through small
+    devices are followed account by account, and they add what no hub reaches.
+    """
+    x = account_fraud_rate(bronze)
+    pairs = account_device_pairs(bronze)
+    hubs = hub_devices(bronze, hub_limit).select("device_id")
+    none = F.array().cast("array<string>")
+
+    def hubs_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.array_sort(F.collect_set("device_id")).alias(name))
+
+    at_hub = pairs.join(hubs, "device_id", "left_semi")
+    small = pairs.join(hubs, "device_id", "left_anti")
+    # Accounts with a small device in common, each account with itself included.
+    near = _cut(small.select("device_id", F.col("account_id").alias("a")).join(
+        small.select("device_id", F.col("account_id").alias("b")), "device_id").select("a", "b").unionByName(
+        x.select(F.col("account_id").alias("a"), F.col("account_id").alias("b"))).distinct())
+
+    own = hubs_by(at_hub, "account_id", "own")
+    nearby = hubs_by(near.join(at_hub.withColumnRenamed("account_id", "b"), "b"), "a", "nearby").withColumnRenamed("a", "account_id")
+    # Every hub that shares an account with a hub, itself included.
+    linked = hubs_by(at_hub.withColumnRenamed("device_id", "hub").join(at_hub, "account_id").select("hub", "device_id").distinct(), "hub", "linked")
+    places = x.join(own, "account_id", "left").join(nearby, "account_id", "left").select(
+        "account_id", "x", *[F.coalesce(c, none).alias(c) for c in ("own", "nearby")])
+    places = places.withColumn("class", F.sha2(F.to_json(F.struct("own", "nearby")), 256))
+    classes = _cut(places.where(F.size("nearby") > 0).groupBy("class", "own", "nearby").agg(
+        F.count(F.lit(1)).alias("n"), F.count("x").alias("rated"), F.coalesce(F.sum("x"), F.lit(0.0)).alias("total")))
+    further = classes.select("class", F.explode("own").alias("hub")).join(linked, "hub").select(
+        "class", F.explode("linked").alias("device_id"))
+    # The hubs used by an account's neighbours: all accounts at these are at most two hops away.
+    reach = hubs_by(further.unionByName(classes.select("class", F.explode("nearby").alias("device_id"))), "class", "reach")
+    asking = classes.select("class", "own").join(reach, "class")
+
+    first, second = F.arrays_overlap("own_b", "own"), F.arrays_overlap("own_b", "reach") | F.arrays_overlap("nearby_b", "own")
+    there = classes.select(F.col("class").alias("class_b"), F.col("own").alias("own_b"), F.col("nearby").alias("nearby_b"), "n", "rated", "total")
+    met = asking.withColumn("hub", F.explode("reach")).join(there.withColumn("hub", F.explode("nearby_b")), "hub").drop("hub").where(
+        second).dropDuplicates(["class", "class_b"])
+
+    def sums(hop: int, condition: F.Column) -> list[F.Column]:
+        return [F.coalesce(F.sum(F.when(condition, F.col(c))), F.lit(0)).alias(f"{c}{hop}") for c in ("n", "rated", "total")]
+
+    through_hubs = met.groupBy("class").agg(*sums(1, first), *sums(2, second))
+
+    steps = near.withColumn("hop", F.lit(1)).unionByName(near.withColumnRenamed("b", "c").join(
+        near.select(F.col("a").alias("c"), "b"), "c").select("a", "b").withColumn("hop", F.lit(2))).groupBy("a", "b").agg(F.min("hop").alias("hop"))
+    here = places.select(F.col("account_id").alias("a"), "class", "own").join(reach, "class", "left").select(
+        "a", "own", F.coalesce("reach", none).alias("reach"))
+    ends = places.select(F.col("account_id").alias("b"), F.col("own").alias("own_b"), F.col("nearby").alias("nearby_b"),
+                         F.lit(1).alias("n"), F.col("x").isNotNull().cast("int").alias("rated"), F.coalesce("x", F.lit(0.0)).alias("total"))
+    one_by_one = steps.join(here, "a").join(ends, "b").groupBy(F.col("a").alias("account_id")).agg(
+        *sums(1, (F.col("hop") == 1) & ~first), *sums(2, ~second))
+
+    found = places.join(through_hubs, "class", "left").join(
+        one_by_one.select("account_id", *[F.col(f"{c}{h}").alias(f"{c}{h}_small") for h in (1, 2) for c in ("n", "rated", "total")]),
+        "account_id", "left")
+    within = {f"{c}{h}": F.coalesce(f"{c}{h}", F.lit(0)) + F.coalesce(f"{c}{h}_small", F.lit(0)) for h in (1, 2) for c in ("n", "rated", "total")}
+    itself = {"n": F.lit(1), "rated": F.col("x").isNotNull().cast("int"), "total": F.coalesce("x", F.lit(0.0))}
+    hop1 = {c: within[f"{c}1"] - itself[c] for c in itself}
+    hop2 = {c: within[f"{c}2"] - within[f"{c}1"] for c in itself}
+    return found.select("account_id", "x", *[column for name, hop in (("hop1", hop1), ("hop2", hop2)) for column in (
+        hop["n"].cast("long").alias(f"{name}_count"),
+        F.when(hop["rated"] > 0, hop["total"] / hop["rated"]).alias(f"{name}_mean"))])

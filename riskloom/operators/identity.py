@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import (MICROS_PER_MINUTE, micros, normalize_phone, normalize_text, utc_date)
 from riskloom.operators.cleaning import account_kyc, normalized_name
+from riskloom.operators.features import count_before, fraud_known_from
 from riskloom.operators.graph import connected_components
 
 
@@ -105,6 +106,33 @@ def cold_start_limits(bronze: DataFrame, kyc: DataFrame, limits: tuple[tuple[int
                       (F.col("spend") > F.col("daily_limit")).alias("over_limit"))
 
 
+def onboarding_risk(bronze: DataFrame, kyc: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Risk tier of each account at its first transaction: its identity's risk, whether its device was seen before, and
+    how many accounts with confirmed fraud used the same device or IP address before.
+
+    An account counts for a device from the later of two times on: its first use of the device and the first
+    confirmation of fraud on any of its transactions. So nothing that happens or becomes known later changes a result. Running counts
+    spread crowded devices and gateways over many tasks.
+    """
+    first = bronze.groupBy("account_id").agg(F.min_by(F.struct("transaction_id", "device_id", "ip_address", "event_time"), F.struct(
+        "event_time", "transaction_id")).alias("t")).select("account_id", "t.*")
+    risk = kyc_as_of_transaction(first, kyc).select("account_id", F.col("risk_score").alias("kyc_risk"))
+    device_seen = bronze.groupBy("device_id").agg(F.min("event_time").alias("_seen"))
+    fraudulent = bronze.select("transaction_id", "account_id").join(
+        fraud_known_from(bronze, confirmations), "transaction_id").groupBy("account_id").agg(F.min("known_from").alias("_known"))
+    result = first.join(risk, "account_id").join(device_seen, "device_id", "left")
+    for name, key in (("device_fraud", "device_id"), ("ip_fraud", "ip_address")):
+        used = bronze.where(F.col(key).isNotNull()).groupBy("account_id", key).agg(F.min("event_time").alias("_used"))
+        links = used.join(fraudulent, "account_id").select(key, micros(F.greatest("_used", "_known")).alias("ts"), F.lit(1).alias(name))
+        asked = first.where(F.col(key).isNotNull()).select(key, micros("event_time").alias("ts"), F.col("account_id").alias("qid"))
+        result = result.join(count_before(links, asked, key, [name]).withColumnRenamed("qid", "account_id"), "account_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("device_fraud", "ip_fraud")]
+    return result.select(
+        "account_id", "transaction_id", "kyc_risk",
+        F.when(F.col("device_id").isNotNull(), F.col("_seen") < F.col("event_time")).alias("known_device"), *counts).withColumn(
+        "tier", F.when((F.col("device_fraud") > 0) | (F.col("ip_fraud") > 0), "elevated").otherwise("medium"))
+
+
 def deletion_variants(c: F.Column, k: int = 2) -> F.Column:
     """Every string obtained by deleting up to ``k`` characters; two strings within edit distance
     k share at least one variant, so exact joins on variants find every close pair."""

@@ -46,8 +46,9 @@ def tree_pipeline(features: list[str], label: str, max_depth: int = 30, min_inst
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_features"), tree])
 
 
-def forest_pipeline(features: list[str], label: str, trees: int = 100, seed: int = 42) -> Pipeline:
-    forest = RandomForestClassifier(featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=20,
+def forest_pipeline(features: list[str], label: str, trees: int = 100, seed: int = 42, max_depth: int = 30) -> Pipeline:
+    """Gini trees on samples of rows and features, unpruned unless ``max_depth`` is less than MLlib's cap of 30."""
+    forest = RandomForestClassifier(featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=max_depth,
                                     maxBins=64, featureSubsetStrategy="sqrt", seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_features"), forest])
 

@@ -261,3 +261,28 @@ FOCAL_WEIGHTS_SQL = f"""WITH {LABELLED_CTE}
 SELECT transaction_id, label::INT AS label,
        pow(1 - CASE WHEN label = 1 THEN risk_score ELSE 1 - risk_score END, 2) AS weight
 FROM labelled"""
+
+
+SEGMENT_ATTRIBUTES = ["channel", "transaction_type", "merchant_category", "geo_location"]
+
+
+def missed_fraud_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where fraud slipped past the model, by channel, transaction type, merchant category, location and all their combinations."""
+    attributes = load_bronze(spark, data_dir).select(
+        "transaction_id", *[F.lower(F.trim(c)).alias(c) for c in SEGMENT_ATTRIBUTES])
+    labelled = load_labelled_scores(spark, data_dir, with_amount=True).join(attributes, "transaction_id")
+    return ev.missed_fraud_segments(labelled, SEGMENT_ATTRIBUTES)
+
+
+def _segment_sql(subset: list[str]) -> str:
+    values = ", ".join(c if c in subset else f"NULL AS {c}" for c in SEGMENT_ATTRIBUTES)
+    return f"""SELECT '{",".join(subset)}' AS attributes, {values}, count(*)::BIGINT AS rows, count_if(label = 1)::BIGINT AS frauds,
+  count_if(missed)::BIGINT AS missed, coalesce(sum(amount) FILTER (WHERE missed), 0.0) AS missed_amount,
+  count_if(missed) / count_if(label = 1) AS miss_rate FROM parts GROUP BY {", ".join(subset)} HAVING count_if(missed) > 0"""
+
+
+MISSED_FRAUD_SEGMENTS_SQL = f"""WITH {LABELLED_CTE},
+parts AS (SELECT l.label, l.amount, l.label = 1 AND l.risk_score < 0.5 AS missed,
+                 {", ".join(f"lower(trim(b.{c})) AS {c}" for c in SEGMENT_ATTRIBUTES)}
+          FROM labelled l JOIN bronze b USING (transaction_id))
+""" + "\nUNION ALL ".join(_segment_sql([c for k, c in enumerate(SEGMENT_ATTRIBUTES) if subset >> k & 1]) for subset in range(1, 16))

@@ -302,3 +302,52 @@ def rule_score(reuse: DataFrame, velocity: DataFrame, location: DataFrame, crowd
     out = j.select("transaction_id", F.array_sort(rules).alias("rules"))
     return out.select("transaction_id", "rules", F.size("rules").cast("int").alias("rule_count"),
                       F.when(F.size("rules") > 0, "review").otherwise("approve").alias("decision"))
+
+
+def confirmed_fraud_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier transactions, and earlier ones already confirmed as fraud, of each transaction's merchant, device and account."""
+    return fe.confirmed_fraud_history(load_bronze(spark, data_dir), read_table(spark, data_dir, "fraud_labels"))
+
+
+KNOWN_FRAUD_SQL = f"""{BRONZE_SQL},
+known AS (SELECT transaction_id, min(confirmed_at) AS known_from FROM fraud_labels WHERE label = 1 GROUP BY 1),
+txn AS (SELECT b.*, known_from FROM bronze b LEFT JOIN known USING (transaction_id))"""
+
+
+def _history_sql(name: str) -> str:
+    return f"""{name} AS (SELECT b.transaction_id, count(h.transaction_id)::BIGINT AS {name}_txns,
+    count(*) FILTER (WHERE h.known_from < b.event_time)::BIGINT AS {name}_fraud
+  FROM txn b LEFT JOIN txn h ON h.{name}_id = b.{name}_id AND h.event_time < b.event_time GROUP BY 1)"""
+
+
+CONFIRMED_FRAUD_HISTORY_SQL = f"""WITH {KNOWN_FRAUD_SQL},
+{_history_sql("merchant")},
+{_history_sql("device")},
+{_history_sql("account")}
+SELECT * FROM merchant JOIN device USING (transaction_id) JOIN account USING (transaction_id)"""
+
+
+def onboarding_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk tier of each account at its first transaction, from its identity, its device and links to confirmed fraud."""
+    return idn.onboarding_risk(load_bronze(spark, data_dir), read_kyc(spark, data_dir), read_table(spark, data_dir, "fraud_labels"))
+
+
+def _linked_fraud_sql(name: str, key: str) -> str:
+    return f"""{name} AS (SELECT f.account_id, count(DISTINCT u.account_id)::BIGINT AS {name} FROM firsts f
+  JOIN txn u ON u.{key} = f.{key} AND u.event_time < f.event_time AND u.account_id <> f.account_id
+  JOIN txn p ON p.account_id = u.account_id AND p.known_from < f.event_time GROUP BY 1)"""
+
+
+ONBOARDING_RISK_SQL = f"""WITH {KNOWN_FRAUD_SQL},
+risks AS ({KYC_AS_OF_TRANSACTION_SQL}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) AS rn FROM txn)
+           WHERE rn = 1),
+{_linked_fraud_sql("device_fraud", "device_id")},
+{_linked_fraud_sql("ip_fraud", "ip_address")}
+SELECT f.account_id, f.transaction_id, r.risk_score AS kyc_risk,
+       CASE WHEN f.device_id IS NOT NULL
+            THEN EXISTS (SELECT 1 FROM txn e WHERE e.device_id = f.device_id AND e.event_time < f.event_time) END AS known_device,
+       coalesce(device_fraud, 0) AS device_fraud, coalesce(ip_fraud, 0) AS ip_fraud,
+       CASE WHEN coalesce(device_fraud, 0) + coalesce(ip_fraud, 0) > 0 THEN 'elevated' ELSE 'medium' END AS tier
+FROM firsts f JOIN risks r USING (transaction_id) LEFT JOIN device_fraud d ON d.account_id = f.account_id
+LEFT JOIN ip_fraud i ON i.account_id = f.account_id"""

@@ -236,3 +236,20 @@ tri AS (SELECT x.a, count(*)::BIGINT / 2 AS t FROM l x JOIN l y ON x.a = y.a AND
 SELECT deg.a AS account_id, degree, coalesce(t, 0)::BIGINT AS triangles,
        CASE WHEN degree >= 2 THEN coalesce(t, 0) / (degree * (degree - 1) / 2.0) END AS coefficient
 FROM deg LEFT JOIN tri ON tri.a = deg.a"""
+
+
+def neighbour_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's fraud rate and that of the accounts one and two shared devices away, as input for graph models."""
+    return gr.neighbour_features(load_bronze(spark, data_dir))
+
+
+NEIGHBOUR_FEATURES_SQL = f"""WITH {BRONZE_SQL},
+p AS (SELECT DISTINCT account_id, device_id FROM bronze WHERE device_id IS NOT NULL),
+x AS (SELECT account_id, avg(is_fraud::DOUBLE) AS x FROM bronze GROUP BY 1),
+h1 AS (SELECT DISTINCT a.account_id AS a, b.account_id AS b FROM p a JOIN p b USING (device_id) WHERE a.account_id <> b.account_id),
+h2 AS (SELECT DISTINCT f.a, s.b FROM h1 f JOIN h1 s ON s.a = f.b WHERE f.a <> s.b EXCEPT SELECT a, b FROM h1),
+m1 AS (SELECT a, count(*) AS n, avg(x) AS m FROM h1 JOIN x ON x.account_id = b GROUP BY 1),
+m2 AS (SELECT a, count(*) AS n, avg(x) AS m FROM h2 JOIN x ON x.account_id = b GROUP BY 1)
+SELECT x.account_id, x.x, coalesce(m1.n, 0)::BIGINT AS hop1_count, m1.m AS hop1_mean,
+       coalesce(m2.n, 0)::BIGINT AS hop2_count, m2.m AS hop2_mean
+FROM x LEFT JOIN m1 ON m1.a = x.account_id LEFT JOIN m2 ON m2.a = x.account_id"""

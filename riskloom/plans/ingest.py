@@ -21,6 +21,7 @@ from riskloom.session import work_dir
 from riskloom.sources import writers as wr
 from riskloom.sources.readers import read_kyc, read_table, read_transactions
 from riskloom.sources.schemas import KYC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from riskloom.streaming import messages as ms
 
 REQUIRED_TRANSACTION_COLUMNS = ["transaction_id", "account_id", "amount", "event_time", "event_date"]
 
@@ -107,6 +108,35 @@ SELECT transaction_id, account_id, amount, event_time, event_date, is_fraud FROM
 WHERE event_date NOT IN (SELECT event_date FROM batch) AND transaction_id NOT IN (SELECT transaction_id FROM batch)"""
 
 
+def evolve_bronze_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append transactions that arrive with a promotion code, which the stored bronze table does not know yet.
+
+    The table gains the column; rows stored before read it as null, and a transaction that arrives again replaces its older row.
+    """
+    path = work_dir(spark, "evolve-bronze") + "/bronze"
+    before = F.col("event_time") < F.lit("2023-11-01 00:00:00").cast("timestamp")
+    wr.append_version(cl.bronze_transactions(read_transactions(spark, data_dir).where(before)), path, "transaction_id", ["event_date"])
+    decoded = ms.decode_messages(read_table(spark, data_dir, "txn_messages"), ("promo_code",))
+    columns = [*TRANSACTION_COLUMNS, "promo_code"]
+    wr.append_version(ms.first_copies(ms.good_transactions(decoded)).select(*columns), path, "transaction_id", ["event_date"])
+    return wr.read_versions(spark, path, "transaction_id").select(*columns)
+
+
+_FIELD_SQL = {"amount": "TRY_CAST(j ->> 'amount' AS DOUBLE)", "is_fraud": "TRY_CAST(j ->> 'is_fraud' AS INT)", "event_time": "event_time",
+              "event_date": "coalesce(TRY_CAST(j ->> 'event_date' AS DATE), CAST(event_time AS DATE))"}
+
+EVOLVE_BRONZE_SCHEMA_SQL = f"""WITH {_bronze_of("event_time < TIMESTAMPTZ '2023-11-01 00:00:00+00'")},
+m AS (SELECT *, msg_value::JSON AS j FROM txn_messages WHERE json_valid(msg_value) AND json_type(msg_value::JSON) = 'OBJECT'),
+t AS (SELECT *, TRY_CAST(rtrim(j ->> 'event_time', 'Z') || 'Z' AS TIMESTAMPTZ) AS event_time FROM m),
+good AS (SELECT *, row_number() OVER (PARTITION BY j ->> 'transaction_id' ORDER BY published_at, msg_partition, msg_offset) AS rn FROM t
+         WHERE j ->> 'transaction_id' IS NOT NULL AND j ->> 'account_id' IS NOT NULL AND event_time IS NOT NULL
+               AND TRY_CAST(j ->> 'amount' AS DOUBLE) IS NOT NULL),
+arrived AS (SELECT {", ".join(f"{_FIELD_SQL.get(c, f"j ->> '{c}'")} AS {c}" for c in [*TRANSACTION_COLUMNS, "promo_code"])}
+            FROM good WHERE rn = 1)
+SELECT * FROM arrived
+UNION ALL SELECT *, NULL FROM bronze WHERE transaction_id NOT IN (SELECT transaction_id FROM arrived)"""
+
+
 def upsert_kyc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newer KYC versions into the current identity table and store it by country."""
     raw = read_kyc(spark, data_dir)

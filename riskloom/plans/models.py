@@ -88,29 +88,33 @@ def grid_search_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.grid_search_tree(train.cache(), names, LABEL)[1]
 
 
-# Transaction features used by the fraud models, all computed from earlier rows only.
+# Transaction features used by the fraud models. All but the two degrees, which come from the whole
+# table, are computed from earlier rows only.
 FRAUD_FEATURES = ["amount", "hour", "count_7d", "sum_7d", "mean_7d", "std_7d", "count_30d", "sum_30d", "mean_30d",
                   "std_30d", "count_90d", "sum_90d", "mean_90d", "std_90d", "secs_since_last", "count_1h",
                   "count_24h", "amount_ratio", "other_accounts_7d", "account_age_days", "account_degree",
                   "device_degree"]
 
 
+def history_table(bronze: DataFrame, kyc: DataFrame) -> DataFrame:
+    """One row per transaction with window and identity features, the label and its split."""
+    base = time_split(bronze).select("transaction_id", "account_id", "device_id", "event_time", "event_date", "amount",
+                                     F.hour("event_time").alias("hour"), "is_fraud", "split")
+    vel = fe.velocity_features(bronze).drop("spike")
+    age = kyc_as_of_transaction(bronze, kyc).select("transaction_id", "account_age_days")
+    return (base.join(fe.rolling_amounts(bronze), "transaction_id", "left").join(vel, "transaction_id", "left")
+            .join(fe.device_reuse_feature(bronze), "transaction_id", "left").join(age, "transaction_id", "left"))
+
+
 def feature_table(bronze: DataFrame, kyc: DataFrame) -> DataFrame:
-    """One row per transaction with window, graph and identity features, the label and its split,
-    stamped with ``computed_at``."""
+    """``history_table`` with graph features, stamped with ``computed_at``."""
     vertices, edges = gr.device_graph(bronze)
     deg = gr.degrees(vertices, edges)
     acct_deg = deg.where(F.col("kind") == "account").select(F.expr("substring(vertex, 6)").alias("account_id"),
                                                            F.col("degree").alias("account_degree"))
     dev_deg = deg.where(F.col("kind") == "device").select(F.expr("substring(vertex, 5)").alias("device_id"),
                                                          F.col("degree").alias("device_degree"))
-    base = time_split(bronze).select("transaction_id", "account_id", "device_id", "event_time", "event_date", "amount",
-                                     F.hour("event_time").alias("hour"), "is_fraud", "split")
-    vel = fe.velocity_features(bronze).drop("spike")
-    age = kyc_as_of_transaction(bronze, kyc).select("transaction_id", "account_age_days")
-    table = (base.join(fe.rolling_amounts(bronze), "transaction_id", "left").join(vel, "transaction_id", "left")
-             .join(fe.device_reuse_feature(bronze), "transaction_id", "left").join(age, "transaction_id", "left")
-             .join(acct_deg, "account_id", "left").join(dev_deg, "device_id", "left")
+    table = (history_table(bronze, kyc).join(acct_deg, "account_id", "left").join(dev_deg, "device_id", "left")
              .withColumn("device_degree", F.coalesce(F.col("device_degree"), F.lit(0)))
              .withColumn("account_degree", F.coalesce(F.col("account_degree"), F.lit(0))))
     return table.withColumn("computed_at", F.current_timestamp())
@@ -202,10 +206,10 @@ def anomaly_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.isolation_forest_scores(rows, feats, trees=100, sample_size=256, contamination=0.01, seed=42)
 
 
-def tree_model_version(model: PipelineModel) -> str:
+def tree_model_version(model: PipelineModel, kind: str = "gbt") -> str:
     """A name made from the model's trees, so that equal models have equal versions wherever they are stored."""
     trees = model.stages[-1].toDebugString.split("\n", 1)[1]  # the first line names the object, not its content
-    return "gbt-" + hashlib.sha256(trees.encode()).hexdigest()[:12]
+    return f"{kind}-" + hashlib.sha256(trees.encode()).hexdigest()[:12]
 
 
 def score_transactions_batch(table: DataFrame, model_path: str, log_path: str) -> DataFrame:
@@ -287,6 +291,15 @@ def behaviour_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_embeddings(load_bronze(spark, data_dir), 128)
 
 
+def combined_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 128-dimensional vector per account, from its behaviour and its place in the device graph."""
+    from riskloom.operators.embeddings import behaviour_embeddings, combine_embeddings, graph_embeddings
+    bronze = load_bronze(spark, data_dir)
+    places = graph_embeddings(*gr.device_graph(bronze), 64).where(F.col("vertex").startswith("acct:")).select(
+        F.expr("substring(vertex, 6)").alias("account_id"), "embedding")
+    return combine_embeddings(behaviour_embeddings(bronze, 128), places, "account_id", 128)
+
+
 def similar_to_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 accounts whose behaviour vectors are most similar to those of accounts with confirmed fraud."""
     from riskloom.operators.embeddings import behaviour_embeddings, closest_to_seeds
