@@ -110,7 +110,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     tokens, by default ``budget_share`` of all there are; no document is used in more than ``most_epochs``
     epochs. With ``keep_all`` the budget is raised, where needed, until every leaf of positive weight gets at
     least one whole epoch, so weights are reached by repeating documents and not by leaving some out. A leaf stops with the document that reaches its budget. Rows with equal ``key`` are selected
-    together; rows without tokens come with the place they have. An empty table gives an empty result.
+    together; rows without tokens come with the place they have, and leaves without tokens once. An empty table gives an empty result.
 
     Token counts are written once under ``out_dir`` (a new folder); texts are never shuffled. The driver
     holds a few numbers for each leaf, of which there may be at most 100,000.
@@ -133,7 +133,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     amount = min(amount, most_epochs * sum(have.values()))
     given = leaf_budgets({names[m]: float(n * most_epochs) for m, n in have.items()}, weights, amount)
 
-    whole = {m: round(given[names[m]]) // n if n else most_epochs for m, n in have.items()}
+    whole = {m: round(given[names[m]]) // n if n else 1 for m, n in have.items()}
     rest = {m: round(given[names[m]]) % n if n else 0 for m, n in have.items()}
     plan = [(list(m), whole[m], rest[m], 1 + rows[m] // ROWS_PER_BUCKET) for m in have if rest[m]]
     last = _last_places(counted, spark.createDataFrame(

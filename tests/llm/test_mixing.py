@@ -59,3 +59,9 @@ def test_odd_documents(spark, tmp_path):
     assert mixed.columns == [*docs.columns, "epoch", "n_tokens"]
     assert 0 < mixed.count() <= docs.count()
     assert mix_sources(no_documents(spark), document_levels(), word_count(), {}, str(tmp_path / "b")).count() == 0
+
+
+def test_groups_without_tokens_come_once(spark, tmp_path):
+    rows = spark.range(30).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 10, "empty").otherwise("full").alias("g"))
+    got = mix_sources(rows, {"g": F.col("g")}, F.when(F.col("g") == "full", 2).otherwise(0), {}, str(tmp_path / "a"), most_epochs=4)
+    assert {r["g"]: r["count"] for r in got.groupBy("g").count().collect()} == {"empty": 10, "full": 20}
