@@ -4,11 +4,11 @@ A document's fingerprint holds, for each of 64 bits, the majority among the hash
 shingles, so similar texts differ in few bits. Documents are linked when their fingerprints
 differ in at most ``max_distance`` bits, and groups are the connected components of the links.
 
-Links are found through anchors. The 64 bits are cut into segments so that two linked
-fingerprints always agree on a segment, or differ there in a single bit. For single-bit
-segments the anchors are the words of a Hamming code, which lie within one bit of every value:
-each fingerprint is replicated to all anchors within the covering radius plus that bit, so
-linked fingerprints meet at an anchor, and only fingerprints that meet are compared.
+Links are found through anchors, the words of a Hamming code over 63 of the bits. One of them lies
+within a bit of every value, so also of the value halfway between two fingerprints that differ in two
+bits. Each fingerprint is replicated to all anchors within two bits of it; linked fingerprints
+meet at one, and only fingerprints that meet are compared. For larger distances the bits are
+cut into segments with a code each, so that linked fingerprints are that close in at least one.
 
 Exact copies share a fingerprint and take part once. Anchors where many different fingerprints
 meet are not compared pairwise: their members are linked through the values one bit away
@@ -62,17 +62,18 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", fingerprint(F.col("text").cast("string")).alias("fingerprint"))
 
 
-def _segments(max_distance: int) -> list[tuple[int, int, int]]:
-    """(first bit, width, bits of difference) of segments, one of which every linked pair satisfies.
+def _segments(max_distance: int) -> list[tuple[int, int, bool]]:
+    """(first bit, width, whether it has a code) of segments, one of which every linked pair satisfies.
 
-    Were a pair outside all of them, it would differ in at least one bit of the exact segment and
-    two of every other, which is more than ``max_distance``.
+    A pair satisfies a segment with a code if it differs there in at most two bits, and one without if it agrees
+    there. Were a pair outside all of them, it would differ in three bits of each of the first kind and in one
+    of the second, which is more than ``max_distance``.
     """
-    near = (max_distance + 1) // 2
-    exact = (max_distance + 1) % 2
-    width = max(w for w in (7, 15, 31, 63) if w * near + 7 * exact <= 64) if near else 0
-    out = [(k * width, width, 1) for k in range(near)]
-    return out + [(near * width, 64 - near * width, 0)] * exact
+    coded, left = divmod(max_distance + 1, 3)
+    coded, exact = coded + (left == 2), int(left == 1)
+    width = max(w for w in (7, 15, 31, 63) if w * coded + 7 * exact <= 64) if coded else 0
+    out = [(k * width, width, True) for k in range(coded)]
+    return out + [(coded * width, 64 - coded * width, False)] * exact
 
 
 def _anchors(value: Column, width: int) -> Column:
@@ -102,11 +103,11 @@ def _anchors(value: Column, width: int) -> Column:
 def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
     """Replicates rows with a ``fingerprint`` to the anchors they must be compared at (segment, anchor)."""
     parts = []
-    for k, (first, width, bits) in enumerate(_segments(max_distance)):
+    for k, (first, width, coded) in enumerate(_segments(max_distance)):
         value = F.shiftrightunsigned("fingerprint", first)
         if width < 64:
             value = value.bitwiseAND(F.lit((1 << width) - 1))
-        anchors = _anchors(value, width) if bits else F.array(value)
+        anchors = _anchors(value, width) if coded else F.array(value)
         parts.append(prints.select("*", F.lit(k).alias("segment"), F.explode(anchors).alias("anchor")))
     return functools.reduce(DataFrame.unionByName, parts)
 
