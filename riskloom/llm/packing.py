@@ -24,7 +24,7 @@ from riskloom.llm.tokenizer_files import SEPARATORS, load_tokenizer, share_token
 from riskloom.session import work_dir
 from riskloom.sources.readers import read_table
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 TOKENS_PER_TASK = 100_000_000
 
@@ -33,11 +33,13 @@ class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) by word, for tokenizers that drop white space.
 
     Such a tokenizer encodes every word apart, so a text's ids are those of its words in order.
-    Words met before are looked up; all are forgotten when there are too many.
+    Words met before are looked up. When half of the words that may be remembered are new, those not met since the
+    last time are forgotten.
     """
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = load_tokenizer(definition)
         normal = self.tokenizer.normalizer.normalize_str(ascii_letters) if self.tokenizer.normalizer else ascii_letters
         pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
@@ -50,10 +52,11 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self.encode(word)
+        ids = self.older.pop(word, None) or self.encode(word)
         if len(word) <= 64:
+            if len(self) >= REMEMBERED_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
             self[word] = ids
         return ids
 
