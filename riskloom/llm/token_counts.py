@@ -35,7 +35,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + WHITE
 RUNS = re.compile("[ \n][ \n]|[" + re.sub("[ ]", "", WHITE.replace("\t-\r", "\t\x0b-\r")) + "]")
 UNITS = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 SPACE_RUN = re.compile(f"[{WHITE}]+")
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 400_000
 
 
 def _byte_alphabet() -> list[str]:
@@ -140,17 +140,21 @@ class PrefixCounter:
 
 
 class _Memory(dict):
-    """Results by word; forgets all of them when there are too many."""
+    """Results by word. When half of those that may be remembered are new, those not asked for since the last time are forgotten."""
 
     def __init__(self, make):
         super().__init__()
+        self.older: dict = {}
         self.make = make
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_UNITS:
-            self.clear()
-        value = self.make(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.make(key)
         if len(key) <= 64:
+            if len(self) >= REMEMBERED_UNITS // 2:
+                self.older = dict(self)
+                self.clear()
             self[key] = value
         return value
 
