@@ -125,7 +125,7 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(load_bronze(spark, data_dir), read_kyc(spark, data_dir))
 
 
-def _model_inputs(table: DataFrame, labelled_only: bool = True) -> DataFrame:
+def model_inputs(table: DataFrame, labelled_only: bool = True) -> DataFrame:
     """Null features become 0 with an indicator column, and each row gets its class weight.
 
     Unlabelled rows, which can be scored and explained but not learned from, come along unless ``labelled_only``.
@@ -154,7 +154,7 @@ def _input_columns() -> list[str]:
 def train_boosted_trees(table: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit weighted boosted trees on 'train' rows with early stopping on 'validation' rows, save
     and reload the model, and score the labelled 'test' rows."""
-    data = _model_inputs(table).cache()
+    data = model_inputs(table).cache()
     fit_rows = data.where(F.col("split").isin("train", "validation"))
     model = md.save_and_reload(md.boosted_trees(_input_columns(), "label", "weight", "is_validation").fit(fit_rows),
                                model_path)
@@ -173,7 +173,7 @@ def train_logistic(table: DataFrame, model_path: str | None = None):
 
     Returns the model, all rows of ``table`` with scaled features, and the names of these.
     """
-    data = _model_inputs(table, labelled_only=False)
+    data = model_inputs(table, labelled_only=False)
     cols = _input_columns()
     is_train = (F.col("split") == "train") & F.col("label").isNotNull()
     train = data.where(is_train)
@@ -336,7 +336,7 @@ def random_search(table: DataFrame, trials: int = 8, rungs: tuple[int, ...] = (1
     import numpy as np
     rng = np.random.default_rng(seed)
     checkpoint_dir_ready(table.sparkSession)
-    data = _model_inputs(table).checkpoint(eager=True)
+    data = model_inputs(table).checkpoint(eager=True)
     train = data.where(F.col("split") == "train").cache()
     valid = data.where(F.col("split") == "validation").cache()
     cands = [{"trial": i + 1, "max_depth": int(rng.integers(3, 9)), "step_size": float(rng.uniform(0.02, 0.2)),
@@ -383,7 +383,7 @@ def nested_cv(table: DataFrame, outer: int = 5, inner: int = 3, regs: tuple[floa
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     from riskloom.functions.columns import unit_hash
-    data = _model_inputs(table).withColumn("_outer", F.floor(unit_hash("account_id", seed) * outer).cast("int")) \
+    data = model_inputs(table).withColumn("_outer", F.floor(unit_hash("account_id", seed) * outer).cast("int")) \
         .withColumn("_inner", F.floor(unit_hash("account_id", seed + 1) * inner).cast("int"))
     checkpoint_dir_ready(table.sparkSession)
     data = data.select("account_id", "label", "weight", "_outer", "_inner", *_input_columns()).checkpoint(eager=True)
