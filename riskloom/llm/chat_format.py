@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.long_arrays import evaluated_once, running, with_cuts
 from riskloom.sources.readers import read_table
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -52,20 +53,19 @@ def flatten_parts(parts: Column) -> Column:
     Parts of an unknown or null kind are text; null parts and null texts are empty.
     """
     attached = ("image", "audio", "document")
-    first = F.struct(F.lit("").alias("content"), F.array().cast("array<struct<kind:string,uri:string,tokens:bigint>>")
-                     .alias("attachments"))
 
-    def visit(done: Column, part: Column) -> Column:
+    def visit(number: Column, part: Column) -> tuple[Column, Column]:
         is_attached = F.coalesce(part["kind"].isin(*attached), F.lit(False))
-        mark = F.concat(F.lit("<|"), part["kind"], F.lit(":"), (F.size(done["attachments"]) + 1).cast("string"), F.lit("|>"))
+        mark = F.concat(F.lit("<|"), part["kind"], F.lit(":"), (number + 1).cast("string"), F.lit("|>"))
         reference = F.struct(part["kind"].alias("kind"), part["uri"].alias("uri"), expanded_tokens(part).alias("tokens"))
-        return F.struct(
-            F.concat(done["content"], F.when(is_attached, mark).otherwise(F.coalesce(escape(part["text"]), F.lit(""))))
-            .alias("content"),
-            F.when(is_attached, F.concat(done["attachments"], F.array(reference))).otherwise(done["attachments"])
-            .alias("attachments"))
+        return number + is_attached.cast("int"), F.struct(
+            F.when(is_attached, mark).otherwise(F.coalesce(escape(part["text"]), F.lit(""))).alias("content"),
+            F.when(is_attached, reference).alias("attachment"))
 
-    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), first, visit)
+    visited = running(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), F.lit(0), visit,
+                      "struct<content:string,attachment:struct<kind:string,uri:string,tokens:bigint>>")
+    return evaluated_once(visited, lambda v: F.struct(
+        F.array_join(v["content"], "").alias("content"), F.array_compact(v["attachment"]).alias("attachments")))
 
 
 def text_part(text: Column) -> Column:
@@ -91,18 +91,16 @@ def format_conversations(turns: DataFrame, parts: Column | None = None) -> DataF
                                               F.col("f.attachments").alias("attachments")).alias("t"))
     gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))
     texts = F.transform("t", lambda t: F.concat(t["head"], t["content"], F.lit(END)))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"))
 
-    def mask(state: Column, t: Column) -> Column:
-        start = state["at"] + F.length(t["head"])
+    def mask(at: Column, t: Column) -> tuple[Column, Column]:
+        start = at + F.length(t["head"])
         end = start + F.length(t["content"])
-        spans = F.when(t["role"] == "assistant", F.concat(state["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"))))).otherwise(state["spans"])
-        return F.struct((end + len(END)).alias("at"), spans.alias("spans"))
+        return end + len(END), F.when(t["role"] == "assistant", F.struct(start.alias("start"), end.alias("end")))
 
+    spans = F.array_compact(running(F.col("t"), F.lit(0).cast("bigint"), mask, "struct<start:bigint,end:bigint>"))
     attachments = F.flatten(F.transform("t", lambda t: t["attachments"]))
     return gathered.select(
-        "conv_id", F.array_join(texts, "").alias("formatted"), F.aggregate("t", first, mask, lambda s: s["spans"]).alias("loss_spans"),
+        "conv_id", F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"),
         attachments.alias("attachments"),
         F.aggregate(attachments, F.lit(0).cast("bigint"), lambda n, a: n + a["tokens"]).alias("attachment_tokens"))
 
@@ -121,8 +119,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """Everything under the loss mask, unescaped and joined in order."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(F.substring(
-        formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))), "")
+    return with_cuts(formatted, lambda cut: F.array_join(
+        F.transform(loss_spans, lambda s: unescape(cut(s["start"], s["end"]))), ""))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

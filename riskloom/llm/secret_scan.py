@@ -19,6 +19,7 @@ from re._constants import BRANCH, IN, LITERAL, MAX_REPEAT, MIN_REPEAT, RANGE, SU
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.long_arrays import running, with_cuts
 from riskloom.sources.readers import read_table
 
 
@@ -49,6 +50,7 @@ FORMAT_RULES = (
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+SPAN_TYPE = "struct<start:bigint,order:int,kind:string,end:bigint>"
 MOST_STRINGS = 32  # longer lists of possible strings are not followed further
 
 Query = frozenset[frozenset[str]]  # any of these sets of trigrams must be there in full
@@ -137,19 +139,15 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
-    empty = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint>>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.coalesce(F.length(part["secret"]) >= rule.shortest, F.lit(False))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(
-            state["spans"]).alias("spans"))
+        return end, F.when(F.length(part["secret"]) >= rule.shortest, span)
 
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
-    found = F.aggregate(parts, first, add, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(empty)
+    found = F.array_compact(running(parts, F.lit(0).cast("bigint"), place, SPAN_TYPE))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{SPAN_TYPE}>"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = DEFAULT_RULES) -> DataFrame:
@@ -166,25 +164,23 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = DEFAULT_RULES)
         of_rule = _spans(text, rule, order)
         if trigram_query(rule.pattern):
             of_rule = F.when(F.array_contains("_kinds", rule.kind), of_rule)
-        spans.append(F.coalesce(of_rule, F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint>>")))
+        spans.append(F.coalesce(of_rule, F.array().cast(f"array<{SPAN_TYPE}>")))
     return joined.withColumn("secrets", F.sort_array(F.concat(*spans))).select(
         *[c for c in docs.columns if c != "secrets"], "secrets")
 
 
 def redact_secrets(found: DataFrame) -> DataFrame:
     """Replaces each secret in ``text`` by ``[kind]``; overlapping ones by a single mark."""
-    text = F.col("text")
-
-    def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        before = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            apart, F.concat(state["done"], before, F.lit("["), span["kind"], F.lit("]"))).otherwise(state["done"]).alias("done"))
-
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
-    clean = F.aggregate("secrets", first, cut, lambda s: F.concat(
-        s["done"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text))
+    def clean(cut) -> Column:
+        def mark(at: Column, span: Column) -> tuple[Column, Column]:
+            marked = F.concat(cut(at, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, marked).otherwise("")
+
+        last = F.array_max(F.transform("secrets", lambda span: span["end"]))
+        return F.concat(F.array_join(running(F.col("secrets"), F.lit(0).cast("bigint"), mark, "string"), ""),
+                        cut(last, F.length("text").cast("bigint")))
+
+    return found.withColumn("text", F.when(F.size("secrets") > 0, with_cuts(F.col("text"), clean)).otherwise(F.col("text")))
 
 
 def _written(spans: Column) -> Column:

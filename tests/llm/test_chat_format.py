@@ -41,3 +41,12 @@ def test_attachments(spark):
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 6), ("audio", "b.wav", 63), ("document", "c.pdf", 3072),
                                                       ("image", None, 1)]
     assert row["attachment_tokens"] == 6 + 63 + 3072 + 1
+
+
+def test_a_very_long_conversation(spark):
+    # Made-up turns: 100,000 in one conversation.
+    turns = spark.range(100_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(
+        F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), F.concat(F.lit("<s>"), "id").alias("text"))
+    row = conversation_digests(turns).first()
+    loss = "".join(f"<s>{k}" for k in range(1, 100_000, 2))
+    assert row["n_turns"] == 100_000 and row["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
