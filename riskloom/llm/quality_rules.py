@@ -96,7 +96,7 @@ def _posterior(votes: tuple[int, ...], share: float, trust: Trust) -> float:
 
 
 def wrong_bad_votes(counts: dict[tuple[int, ...], int]) -> list[float]:
-    """For each rule, the most that its bad votes may be wrong, as a share of good texts.
+    """For each rule, a first estimate of how often it wrongly calls good texts bad.
 
     Texts that a rule calls bad are compared with all others by how often another rule calls them bad.
     Without a difference all bad votes count as wrong, from ``CONFIRMED`` on none do, and in between a part.
@@ -120,11 +120,11 @@ def estimate_trust(counts: dict[tuple[int, ...], int], rounds: int = 500) -> tup
     """Share of good texts, and for each rule how often good and bad texts get each of its votes.
 
     ``counts`` has the number of texts by combination of votes. Later estimates maximise the likelihood of
-    the votes that were cast. A good vote never counts against a text and a bad vote never for it, bad votes are
-    wrong no more often than ``wrong_bad_votes`` finds, and every estimate keeps away from 0 and 1.
+    the votes that were cast. A good vote never counts against a text and a bad vote never for it. What
+    ``wrong_bad_votes`` finds is a prior that weighs as much as all texts together: votes can overrule it, but it keeps the
+    classes from settling on one kind of bad text alone. Every estimate keeps away from 0 and 1.
     """
-    most_wrong = wrong_bad_votes(counts)
-    starts = [{GOOD: (0.9, 0.6), BAD: (wrong, max(0.2, wrong))} for wrong in most_wrong]
+    starts = [{GOOD: (0.9, 0.6), BAD: (wrong, max(0.2, wrong))} for wrong in wrong_bad_votes(counts)]
     share, trust = 0.8, starts
     total = sum(counts.values())
     for _ in range(rounds):
@@ -137,11 +137,9 @@ def estimate_trust(counts: dict[tuple[int, ...], int], rounds: int = 500) -> tup
             for vote, (prior_good, prior_bad) in starts[k].items():
                 of_good = sum(n * good[v] for v, n in counts.items() if v[k] == vote)
                 of_bad = sum(n * (1 - good[v]) for v, n in counts.items() if v[k] == vote)
-                if_good, if_bad = (of_good + prior_good) / (n_good + 1), (of_bad + prior_bad) / (total - n_good + 1)
-                if vote == GOOD:
-                    of_rule[vote] = if_good, min(if_good, if_bad)
-                else:
-                    of_rule[vote] = min(if_good, most_wrong[k]), max(if_bad, most_wrong[k])
+                weight = 1 if vote == GOOD else total + 1
+                if_good, if_bad = (of_good + weight * prior_good) / (n_good + weight), (of_bad + prior_bad) / (total - n_good + 1)
+                of_rule[vote] = if_good, (min if vote == GOOD else max)(if_good, if_bad)
             trust.append(of_rule)
         moved, share = abs(new_share - share), new_share
         if moved < 1e-9:
