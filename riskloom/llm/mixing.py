@@ -147,10 +147,17 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
             .where(_order(key, F.col("epoch"), seed) <= F.col("_last")).select(*kept, "epoch", tokens.cast("long").alias("n_tokens")))
 
 
+# Scripts written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
 def word_count(text: str = "text") -> Column:
-    """Words of a text, as a token measure that needs no tokenizer; null texts have none."""
-    words = F.array_remove(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return F.size(words)
+    """Words of a text, as a token measure that needs no tokenizer; null texts have none.
+
+    In scripts without spaces each character counts as a word, about as many as tokenizers make of it.
+    """
+    words = F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")
+    return F.regexp_count(F.coalesce(F.col(text).cast("string"), F.lit("")), words)
 
 
 # The crawl is the largest source; the others are curated collections.
