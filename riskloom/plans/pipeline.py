@@ -12,6 +12,8 @@ from riskloom.operators import explore as ex
 from riskloom.operators import graph as gr
 from riskloom.operators import quality as qa
 from riskloom.operators.evaluation import average_precision, confusion_counts, labelled_scores, roc_auc
+from riskloom.operators.features import login_features
+from riskloom.operators.identity import mature_labels
 from riskloom.session import work_dir
 from riskloom.sources.readers import read_kyc, read_table, read_transactions
 
@@ -58,15 +60,27 @@ def explore_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore_transactions(spark, bronze, f"{out}/report")
 
 
+LABELS_AS_OF = "2024-03-31 00:00:00"
 STAGES = ["ingest", "explore", "features", "train", "evaluate", "monitor"]
 
 
-def run_stages(spark: SparkSession, data_dir: str, stage: str = "all", out_dir: str | None = None) -> DataFrame:
+def evaluate_candidate(scored: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Quality of a model's test scores by two kinds of ``labels``: those that came with the transactions
+    ('reported') and those that confirmations have settled since ('confirmed')."""
+    kinds = {"reported": scored.withColumn("label", F.col("is_fraud")),
+             "confirmed": scored.join(confirmed.select("transaction_id", F.col("mature_label").alias("label")), "transaction_id")}
+    rows = [df.select("transaction_id", "label", F.col("score").alias("risk_score"), F.lit(kind).alias("model_version")) for kind, df in kinds.items()]
+    both = rows[0].unionByName(rows[1])
+    return (confusion_counts(both).join(average_precision(both), "model_version").join(roc_auc(both).drop("positives"), "model_version")
+            .withColumnRenamed("model_version", "labels"))
+
+
+def run_stages(spark: SparkSession, data_dir: str, stage: str = "all", out_dir: str | None = None, as_of: str = LABELS_AS_OF) -> DataFrame:
     """Run the fraud job chain from raw data to monitoring tables, or one named stage.
 
     Stages hand over through stored tables under ``out_dir``: bronze and silver, the
-    exploration document, the feature table, the boosted-trees model and its test
-    scores, evaluation metrics and monitoring tables. A single stage reads what earlier
+    exploration document, the transaction and login features, the boosted-trees model and its test
+    scores, evaluation metrics by reported labels and by those confirmed until ``as_of``, and monitoring tables. A single stage reads what earlier
     stages stored (running them first when their output is missing). Returns one row per
     stage run with its status, output rows and seconds.
     """
@@ -96,19 +110,17 @@ def run_stages(spark: SparkSession, data_dir: str, stage: str = "all", out_dir:
         elif name == "features":
             table = mp.feature_table(bronze(), read_kyc(spark, data_dir))
             table.write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/features")
+            login_features(read_table(spark, data_dir, "login_events")).write.mode("overwrite").parquet(f"{out}/login_features")
             rows = spark.read.parquet(f"{out}/features").count()
         elif name == "train":
             _, scored = mp.train_boosted_trees(spark.read.parquet(f"{out}/features"), f"{out}/model")
             scored.write.mode("overwrite").parquet(f"{out}/test_scores")
             rows = spark.read.parquet(f"{out}/test_scores").count()
         elif name == "evaluate":
-            scored = spark.read.parquet(f"{out}/test_scores").select(
-                "transaction_id", F.col("is_fraud").alias("label"), F.col("score").alias("risk_score"),
-                F.lit("candidate").alias("model_version"))
-            metrics = (confusion_counts(scored).join(average_precision(scored), "model_version")
-                       .join(roc_auc(scored).drop("positives"), "model_version"))
-            metrics.write.mode("overwrite").parquet(f"{out}/evaluation")
-            rows = metrics.count()
+            scored = spark.read.parquet(f"{out}/test_scores")
+            confirmed = mature_labels(bronze(), read_table(spark, data_dir, "fraud_labels"), as_of).where(F.col("mature_label").isNotNull())
+            evaluate_candidate(scored, confirmed).write.mode("overwrite").parquet(f"{out}/evaluation")
+            rows = spark.read.parquet(f"{out}/evaluation").count()
         else:
             log = read_table(spark, data_dir, "score_log")
             labelled = labelled_scores(log, bronze())
