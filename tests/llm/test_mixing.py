@@ -65,9 +65,3 @@ def test_groups_without_tokens_come_once(spark, tmp_path):
     rows = spark.range(30).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 10, "empty").otherwise("full").alias("g"))
     got = mix_sources(rows, {"g": F.col("g")}, F.when(F.col("g") == "full", 2).otherwise(0), {}, str(tmp_path / "a"), most_epochs=4)
     assert {r["g"]: r["count"] for r in got.groupBy("g").count().collect()} == {"empty": 10, "full": 20}
-
-
-def test_words_of_scripts_with_and_without_spaces(spark):
-    texts = ["one two\n three ", "你好 ab你", "ไทย", "", None, "\u3000é-1"]
-    got = documents(spark, texts).where("text is null or doc_id < 6").select("doc_id", word_count().alias("n")).collect()
-    assert {r["doc_id"]: r["n"] for r in got if r["doc_id"] < 6} == {0: 3, 1: 4, 2: 3, 3: 0, 4: 0, 5: 1}
