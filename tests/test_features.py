@@ -62,6 +62,25 @@ def test_fuzzy_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_fuzzy_pairs_are_the_same_at_crowded_addresses(spark):
+    from riskloom.operators.identity import fuzzy_identity_pairs
+    # Made-up identities for the test: 40 similar names at one address, three at another.
+    rows = [(f"c{i:02d}", "Ann" + "abcde"[i % 5] * (i % 3), "Lee" + "xyz"[i % 3] * (i % 4), "1 Oak St" if i < 40 else "9 Elm", "111")
+            for i in range(43)]
+    df = spark.createDataFrame(rows, "customer_id string, first_name string, last_name string, address string, zip_code string")
+    compared, by_variant = [sorted(fuzzy_identity_pairs(df, crowded=n).collect()) for n in (64, 2)]
+    assert compared and compared == by_variant
+
+
+def test_fuzzy_pairs_are_not_broadcast(spark):
+    from riskloom.operators.identity import fuzzy_identity_pairs
+    # Made-up identities for the test.
+    df = spark.createDataFrame([("c1", "Anna", "Lee", "1 Oak St", "111"), ("c2", "Ana", "Lee", "1 Oak St", "111")],
+                               "customer_id string, first_name string, last_name string, address string, zip_code string")
+    pairs = fuzzy_identity_pairs(df.limit(2))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_resolve_entities_groups_are_closed(spark, sf_dir):
     rows = fp.resolve_entities_job(spark, sf_dir).collect()
     by_entity = {}
