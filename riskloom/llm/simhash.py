@@ -22,7 +22,7 @@ import functools
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.graph import connected_components
@@ -76,28 +76,28 @@ def _segments(max_distance: int) -> list[tuple[int, int, bool]]:
     return out + [(coded * width, 64 - coded * width, False)] * exact
 
 
-def _anchors(value: Column, width: int) -> Column:
-    """Hamming code words within two bits of a value of ``width`` = 2^m - 1 bits.
-
-    The syndrome is the exclusive or of the positions of set bits; flipping bits whose positions
-    combine to the syndrome gives a code word.
-    """
+def _syndrome(value: Column, width: int) -> Column:
+    """Exclusive or of the positions (from 1) of a value's set bits; it is 0 for the words of the Hamming code."""
     syndrome = F.lit(0).cast("long")
     for b in range(width.bit_length()):
         mask = sum(1 << (p - 1) for p in range(1, width + 1) if p >> b & 1)
         syndrome = syndrome + (F.bit_count(value.bitwiseAND(F.lit(mask))) % 2) * (1 << b)
+    return syndrome
 
-    def bit(p: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), (p - 1).cast("int"))
 
-    def flipped(p: Column) -> Column:
-        other = p.bitwiseXOR(syndrome)
-        once = value.bitwiseXOR(bit(p))
-        return F.when(other == 0, once).when(p < other, once.bitwiseXOR(bit(other)))
+def _with_anchors(rows: DataFrame, width: int) -> DataFrame:
+    """Replicates rows with a ``_value`` of ``width`` = 2^m - 1 bits to the code words within two bits of it (``anchor``).
 
-    near = F.filter(F.transform(F.sequence(F.lit(1).cast("long"), F.lit(width).cast("long")), flipped),
-                    lambda a: a.isNotNull())
-    return F.when(syndrome == 0, F.array(value)).otherwise(near)
+    Flipping bits whose positions combine to the syndrome gives a code word; position 0 stands for no bit.
+    """
+    def bit(p: Column) -> Column:
+        return F.when(p == 0, 0).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), (p - 1).cast("int")))
+
+    first, second = F.col("_first"), F.col("_first").bitwiseXOR(F.col("_syndrome"))
+    positions = F.array(*[F.lit(p).cast("long") for p in range(width + 1)])
+    return rows.withColumn("_syndrome", _syndrome(F.col("_value"), width)).withColumn("_first", F.explode(positions)).where(
+        (first < second) | ((first == 0) & (second == 0))).withColumn(
+        "anchor", F.col("_value").bitwiseXOR(bit(first)).bitwiseXOR(bit(second))).drop("_syndrome", "_first")
 
 
 def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -107,8 +107,8 @@ def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
         value = F.shiftrightunsigned("fingerprint", first)
         if width < 64:
             value = value.bitwiseAND(F.lit((1 << width) - 1))
-        anchors = _anchors(value, width) if coded else F.array(value)
-        parts.append(prints.select("*", F.lit(k).alias("segment"), F.explode(anchors).alias("anchor")))
+        rows = prints.select("*", F.lit(k).alias("segment"), value.alias("_value"))
+        parts.append((_with_anchors(rows, width) if coded else rows.withColumn("anchor", F.col("_value"))).drop("_value"))
     return functools.reduce(DataFrame.unionByName, parts)
 
 
@@ -123,13 +123,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2, crowded: int = 3
     At anchors with up to ``crowded`` members all pairs within the distance are linked. Members of
     other anchors are linked through midpoints (values within half the distance), so the
     number of rows stays proportional to the number of members however many meet.
+
+    Members of shared anchors are written once to a new work folder. They are joined by a sort-merge
+    join: a small table of fingerprints can have too many of them to broadcast.
     """
-    placed = at_anchors(prints, max_distance)
-    sizes = placed.groupBy("segment", "anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = placed.join(sizes, ["segment", "anchor"])
+    meeting = work_dir(prints.sparkSession, "simhash-anchors")
+    members = F.count(F.lit(1)).over(Window.partitionBy("segment", "anchor"))
+    at_anchors(prints, max_distance).withColumn("n", members).where("n > 1").write.parquet(meeting)
+    shared = prints.sparkSession.read.parquet(meeting)
     few = shared.where(F.col("n") <= crowded)
     other = few.select("segment", "anchor", F.col("fingerprint").alias("_f"), F.col("vertex").alias("dst"))
-    compared = few.join(other, ["segment", "anchor"]).where(
+    compared = few.join(other.hint("merge"), ["segment", "anchor"]).where(
         (F.col("vertex") < F.col("dst")) & (_bits_apart("fingerprint", "_f") <= max_distance)).select(
         F.col("vertex").alias("src"), "dst")
     many = shared.where(F.col("n") > crowded).select("fingerprint", "vertex").distinct()
@@ -157,7 +161,7 @@ def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     further = near.select(F.col("vertex").alias("dst"), F.col("fingerprint").alias("_f"),
                           F.col("value").alias("_v"), F.explode(bits).alias("_b")).select(
         "dst", "_f", F.col("_v").bitwiseXOR(F.col("_b")).alias("value"))
-    return near.join(further, "value").where(
+    return near.join(further.hint("merge"), "value").where(
         (F.col("vertex") < F.col("dst")) & (_bits_apart("fingerprint", "_f") <= max_distance)).select(
         F.col("vertex").alias("src"), "dst")
 

@@ -3,6 +3,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from riskloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates, simhash
 from tests.llm.rows import TEXTS, documents, no_documents
@@ -62,6 +63,15 @@ def test_links_connect_what_all_pairs_do(spark, distance, crowded):
     assert linked == _groups(signed, distance)
 
 
+def test_links_of_many_close_fingerprints_are_not_broadcast(spark, tmp_path):
+    # Made-up fingerprints in pairs that differ in one bit, so that they meet at many anchors.
+    pairs = F.xxhash64(F.floor(F.col("id") / 2)).bitwiseXOR(F.col("id") % 2)
+    spark.range(2000).select(pairs.alias("fingerprint"), F.col("id").alias("vertex")).write.parquet(str(tmp_path / "prints"))
+    links = fingerprint_links(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, links.collect())) == [(k, k + 1) for k in range(0, 2000, 2)]
+
+
 def test_groups_of_documents(spark, tmp_path):
     docs = documents(spark)
     got = near_duplicates(docs, str(tmp_path / "a")).collect()
