@@ -6,6 +6,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import unit_hash, unit_hash_below
 from riskloom.operators import models as md
 from riskloom.operators.evaluation import average_precision
 from riskloom.plans import models as mp
@@ -106,3 +107,21 @@ def test_random_search_halves_trials(spark, sf_dir):
     assert {r["trial"] for r in second} == {r["trial"] for r in first if r["advanced"]}
     best_first = sorted((r["validation_ap"] for r in first), reverse=True)[:2]
     assert sorted((r["validation_ap"] for r in first if r["advanced"]), reverse=True) == best_first
+
+
+def test_isolation_trees_are_walked_to_their_leaves():
+    rows = [(0, 0, 5.0, 1, 2, 7), (1, -1, 0.0, -1, -1, 3), (2, 1, 1.0, 3, 4, 4), (3, -1, 0.0, -1, -1, 1), (4, -1, 0.0, -1, -1, 3)]
+    nodes = [dict(zip(("node", "feature", "split", "left", "right", "size"), r)) for r in rows]
+    feature, split, children, length, steps = md._walkable(nodes)
+    assert steps == 2
+    for x, leaf, depth in (((4.0, 9.0), 1, 1), ((5.0, 0.0), 3, 2), ((6.0, 1.0), 4, 2), ((float("nan"), 0.0), 3, 2)):
+        at = 0
+        for _ in range(steps):
+            at = children[2 * at + (x[feature[at]] < split[at])]
+        assert at == leaf and length[at] == depth + md._c(rows[leaf][5])
+
+
+def test_draws_below_a_limit_are_those_of_the_unit_hash(spark):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("key"))
+    for limit in (0.0, 0.013, 0.5, 1.0):
+        assert rows.where(unit_hash_below("key", 7, limit) != (unit_hash("key", 7) < limit)).isEmpty()
