@@ -125,3 +125,17 @@ def test_draws_below_a_limit_are_those_of_the_unit_hash(spark):
     rows = spark.range(2000).select(F.col("id").cast("string").alias("key"))
     for limit in (0.0, 0.013, 0.5, 1.0):
         assert rows.where(unit_hash_below("key", 7, limit) != (unit_hash("key", 7) < limit)).isEmpty()
+
+
+def test_main_reasons_are_found_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("t1", 1.0, -3.0, 1.0), ("t2", 0.0, 0.5, 2.0)], "transaction_id string, s_b double, s_c double, s_a double")
+    data = rows.select("transaction_id", "s_b", "s_c", "s_a", F.lit(1.0).alias("weight"), (F.col("s_a") > 1).cast("double").alias("label"))
+    names = ["s_b", "s_c", "s_a"]
+    model = md.logistic(names, "label", "weight").fit(data)
+    found = mp.main_reasons(data, model, names, 2)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    coef = dict(zip("bca", model.stages[-1].coefficients))
+    for t, b, c, a in rows.collect():
+        order = sorted((-abs(coef[n] * x), n) for n, x in zip("bca", (b, c, a)))[:2]
+        got = sorted((r["reason_rank"], r["feature"]) for r in found.collect() if r["transaction_id"] == t)
+        assert got == [(k + 1, n) for k, (_, n) in enumerate(order)]
