@@ -3,6 +3,7 @@ anomaly-score shape."""
 
 import tempfile
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -139,3 +140,12 @@ def test_main_reasons_are_found_without_a_shuffle(spark):
         order = sorted((-abs(coef[n] * x), n) for n, x in zip("bca", (b, c, a)))[:2]
         got = sorted((r["reason_rank"], r["feature"]) for r in found.collect() if r["transaction_id"] == t)
         assert got == [(k + 1, n) for k, (_, n) in enumerate(order)]
+
+
+def test_trees_are_scored_at_all_depths_in_one_walk(spark):
+    # x <= 1 leads to a leaf that says 0; other rows are split by y at 5 into 1 and 0. Cut at depth 1, they say 1.
+    tree = (np.array([0, 0, 1, 0, 0]), np.array([1.0, 0.0, 5.0, 0.0, 0.0]), np.array([[1, 2], [1, 1], [3, 4], [3, 3], [4, 4]]),
+            np.array([0.0, 0.0, 1.0, 1.0, 0.0]))
+    rows = spark.createDataFrame([(1.0, 9.0, 0), (2.0, 5.0, 1), (2.0, 6.0, 0), (float("nan"), 6.0, 0)], "x double, y double, label int")
+    assert md.truncated_accuracy(rows, [(10, tree)], ["x", "y"], "label", [0, 1, 2, 4]) == {
+        (10, 0): 0.75, (10, 1): 0.5, (10, 2): 1.0, (10, 4): 1.0}
