@@ -142,6 +142,21 @@ def test_main_reasons_are_found_without_a_shuffle(spark):
         assert got == [(k + 1, n) for k, (_, n) in enumerate(order)]
 
 
+def test_forest_in_parts_votes_like_its_parts_together(spark):
+    rows = spark.range(300).select("id", (F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"),
+                                   (F.col("id") % 17 * (F.col("id") % 5) % 3 == 0).cast("double").alias("label"))
+    out = tempfile.mkdtemp(prefix="riskloom-forest-")
+    parts = md.fit_forest_in_parts(rows, ["a", "b"], "label", f"{out}/model", trees=5, rows_at_once=600)
+    assert [size for _, size in parts] == [2, 2, 1]
+    scored = {r["id"]: r for r in md.score_forest_in_parts(rows, parts, f"{out}/votes").collect()}
+    shares = [{r["id"]: r["p"] * size for r in PipelineModel.load(path).transform(rows).select(
+        "id", md.positive_probability().alias("p")).collect()} for path, size in parts]
+    assert len(scored) == 300
+    for k, r in scored.items():
+        assert abs(r["probability"] - sum(s[k] for s in shares) / 5) < 1e-12
+        assert r["prediction"] == (r["probability"] > 0.5)
+
+
 def test_trees_are_scored_at_all_depths_in_one_walk(spark):
     # x <= 1 leads to a leaf that says 0; other rows are split by y at 5 into 1 and 0. Cut at depth 1, they say 1.
     tree = (np.array([0, 0, 1, 0, 0]), np.array([1.0, 0.0, 5.0, 0.0, 0.0]), np.array([[1, 2], [1, 1], [3, 4], [3, 3], [4, 4]]),
