@@ -164,3 +164,9 @@ def test_trees_are_scored_at_all_depths_in_one_walk(spark):
     rows = spark.createDataFrame([(1.0, 9.0, 0), (2.0, 5.0, 1), (2.0, 6.0, 0), (float("nan"), 6.0, 0)], "x double, y double, label int")
     assert md.truncated_accuracy(rows, [(10, tree)], ["x", "y"], "label", [0, 1, 2, 4]) == {
         (10, 0): 0.75, (10, 1): 0.5, (10, 2): 1.0, (10, 4): 1.0}
+
+
+def test_account_history_is_added_without_moving_its_rows_again(spark, sf_dir):
+    table = mp.history_table(mp.load_bronze(spark, sf_dir), mp.read_kyc(spark, sf_dir))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Window")] and "Join" not in plan[:plan.index("Window")]
