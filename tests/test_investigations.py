@@ -7,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from riskloom.operators import explanation as xp
 from riskloom.operators import response as rs
 from riskloom.operators.explanation import shapley_contributions, typical_rows
 from riskloom.operators.models import positive_probability
@@ -85,3 +86,20 @@ def test_contributions_equal_all_orders_and_add_up(spark):
         for f in "ab":
             assert mine[f]["contribution"] == pytest.approx(exact[f], abs=0.15)
         assert abs(sum(mine[f]["contribution"] - exact[f] for f in "ab")) < 1e-9
+
+
+def test_boosted_trees_are_explained_without_a_copy_of_the_row_for_each_change(spark):
+    inputs = [f"x{k}" for k in range(5)]
+    rows = spark.range(3000).select(F.col("id").alias("key"), *[(F.abs(F.xxhash64("id", F.lit(c))) % 1000 / 10).alias(c) for c in inputs])
+    rows = rows.withColumn("label", (F.col("x0") * F.col("x1") + 20 * F.col("x2") + F.abs(F.xxhash64("key")) % 2000 > 4500).cast("double"))
+    rows = rows.select("key", "label", F.array(*inputs).alias("_x"), *inputs)
+    model = GBTClassifier(maxIter=4, maxDepth=8, seed=1).fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows))
+    # Eight levels give trees of more leaves than one set has.
+    assert max(t.numNodes for t in model.trees) > 2 * xp.LEAVES_PER_SET
+    starts = [list(r["_x"]) for r in rows.where("key < 4").orderBy("key").collect()]
+    args = rows.where("key % 50 = 7").select("key", "_x"), "key", starts, [[0, 1, 2, 3], [3, 2, 1, 0], [2, 0, 3, 1], [1, 3, 0, 2]], model, [[0, 1], [2], [3], [4]]
+    by_leaves, by_scoring = xp._changes_by_leaves(*args), xp._changes_by_scoring(*args)
+    assert "Generate" not in by_leaves._jdf.queryExecution().toString() and "Generate" in by_scoring._jdf.queryExecution().toString()
+    found, expected = ({r["key"]: list(r)[1:] for r in df.collect()} for df in (by_leaves, by_scoring))
+    assert len(found) == 60 and found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], abs=1e-12) for k in expected)
