@@ -170,3 +170,12 @@ def test_account_history_is_added_without_moving_its_rows_again(spark, sf_dir):
     table = mp.history_table(mp.load_bronze(spark, sf_dir), mp.read_kyc(spark, sf_dir))
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Window")] and "Join" not in plan[:plan.index("Window")]
+
+
+def test_models_read_stored_features(spark, sf_dir):
+    stored = mp.stored_features(spark, sf_dir)
+    model, scaled, _ = mp.train_logistic(stored)
+    # Every pass of a model or of scoring reads files; none computes the history of accounts and devices again.
+    assert not any(step in scaled._jdf.queryExecution().toString() for step in ("Window", "Exchange", "Join"))
+    fresh = mp.feature_table(mp.load_bronze(spark, sf_dir), mp.read_kyc(spark, sf_dir)).drop("computed_at")
+    assert stored.drop("computed_at").exceptAll(fresh).count() == 0 and stored.count() == fresh.count()
